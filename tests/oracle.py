@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 TELEMETRY_TABLES = [
     "query_log", "queue_log", "scan_steps", "dist_steps", "bcast_steps", "step_report", "alerts",
@@ -18,58 +19,52 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duckdb_result(sql: str, folder: str) -> pd.DataFrame:
+def duckdb_result(sql: str, folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TELEMETRY_TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "item"):
-        return _norm(v.item())
+        return None if math.isnan(v) else v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
     return v
 
 
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.astype(object).itertuples(index=False):
-        out.append(tuple(_norm(None if (not isinstance(x, str) and pd.isna(x)) else x) for x in rec))
-    return out
-
-
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in row)
 
 
 def assert_same(spark_df, sql: str, folder: str, ordered: bool = False) -> int:
     """Assert equal column names and equal rows (as multisets unless ``ordered``)."""
-    got = spark_df.toPandas()
-    want = duckdb_result(sql, folder)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = _rows(got), _rows(want)
+    got_names = spark_df.columns
+    g = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
+    want_names, w = duckdb_result(sql, folder)
+    w = [tuple(_norm(x) for x in r) for r in w]
+    assert list(got_names) == list(want_names), (got_names, want_names)
     if not ordered:
         g, w = sorted(g, key=_key), sorted(w, key=_key)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for a, b in zip(g, w):
+        assert len(a) == len(b)
         for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, (float, int)):
-                assert math.isclose(x, float(y), rel_tol=1e-9, abs_tol=1e-6), (a, b)
-            elif isinstance(y, float) and isinstance(x, int):
-                assert math.isclose(float(x), y, rel_tol=1e-9, abs_tol=1e-6), (a, b)
+            if isinstance(x, float) or isinstance(y, float):
+                assert x is not None and y is not None, (a, b)
+                assert math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-6), (a, b)
             else:
                 assert x == y, (a, b)
     return len(g)
