@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.functions.ranking import top_k_per_group
-from wlmlens.session import use_utc
-from wlmlens.sources import drop_repeats, load, read_telemetry
-from wlmlens.sources.telemetry import Source
+from wlmlens.sources import drop_repeats
+from wlmlens.sources.telemetry import table_job
 
 TEN_MINUTES_US = 600_000_000
 
@@ -269,27 +268,17 @@ def nested_loop_queries_daily(query_log: DataFrame, plan_nodes: DataFrame) -> Da
 # Jobs over a telemetry source ------------------------------------------------
 
 
-def _job(fn, *tables):
-    def run(spark: SparkSession, source: Source) -> DataFrame:
-        use_utc(spark)
-        return fn(*[read_telemetry(spark, source, t) for t in tables])
-
-    run.__name__ = f"{fn.__name__}_job"
-    run.__doc__ = fn.__doc__
-    return run
-
-
-peak_concurrency_by_minute_job = _job(peak_concurrency_by_minute, "query_log")
-aborted_by_hour_job = _job(aborted_by_hour, "query_log")
-runtime_histogram_daily_job = _job(runtime_histogram_daily, "query_log")
-user_workload_daily_job = _job(user_workload_daily, "query_log", "queue_log")
-runtime_day_over_day_job = _job(runtime_day_over_day, "query_log")
-largest_transactions_job = _job(largest_transactions, "query_log")
-top_statements_per_database_job = _job(top_statements_per_database, "query_log")
-rerun_after_abort_job = _job(rerun_after_abort, "query_log")
-statement_fingerprints_job = _job(statement_fingerprints, "query_log")
-runtime_anomaly_hours_job = _job(runtime_anomaly_hours, "query_log")
-nested_loop_queries_daily_job = _job(nested_loop_queries_daily, "query_log", "plan_nodes")
+peak_concurrency_by_minute_job = table_job(peak_concurrency_by_minute, "query_log")
+aborted_by_hour_job = table_job(aborted_by_hour, "query_log")
+runtime_histogram_daily_job = table_job(runtime_histogram_daily, "query_log")
+user_workload_daily_job = table_job(user_workload_daily, "query_log", "queue_log")
+runtime_day_over_day_job = table_job(runtime_day_over_day, "query_log")
+largest_transactions_job = table_job(largest_transactions, "query_log")
+top_statements_per_database_job = table_job(top_statements_per_database, "query_log")
+rerun_after_abort_job = table_job(rerun_after_abort, "query_log")
+statement_fingerprints_job = table_job(statement_fingerprints, "query_log")
+runtime_anomaly_hours_job = table_job(runtime_anomaly_hours, "query_log")
+nested_loop_queries_daily_job = table_job(nested_loop_queries_daily, "query_log", "plan_nodes")
 
 
 # Reference SQL (DuckDB) over the telemetry tables.

@@ -88,3 +88,16 @@ def drop_repeats(df: DataFrame, table: str) -> DataFrame:
 def load(spark: SparkSession, source: Source, table: str, columns: list[str]) -> DataFrame:
     """Read ``table``, keep ``columns`` and collapse repeated rows."""
     return drop_repeats(read_telemetry(spark, source, table).select(*columns), table)
+
+
+def table_job(fn, *tables: str):
+    """A job ``(spark, source) -> DataFrame`` that reads ``tables`` and applies ``fn``."""
+    from wlmlens.session import use_utc
+
+    def run(spark: SparkSession, source: Source) -> DataFrame:
+        use_utc(spark)
+        return fn(*[read_telemetry(spark, source, t) for t in tables])
+
+    run.__name__ = f"{fn.__name__}_job"
+    run.__doc__ = fn.__doc__
+    return run
