@@ -101,3 +101,23 @@ def table_job(fn, *tables: str):
     run.__name__ = f"{fn.__name__}_job"
     run.__doc__ = fn.__doc__
     return run
+
+
+def read_telemetry_stream(
+    spark: SparkSession, source: str, table: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read a telemetry table as a stream of its files, with the declared schema.
+
+    ``<source>/<table>.parquet`` may be a folder of files (the usual layout
+    of a landing area) or a single file, which is then picked out of
+    ``source`` with a glob filter.
+    """
+    path = f"{source.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(TELEMETRY_SCHEMAS[table])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(source)
