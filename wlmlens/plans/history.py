@@ -97,14 +97,19 @@ def stamp_results(
     metric: str,
     as_of: datetime | str,
     order: Sequence[Column] = (),
+    one_row: bool = False,
 ) -> DataFrame:
     """Give one result set its envelope: metric, whole-second UTC timestamp, GUID and row numbers.
 
-    Rows are numbered by ``order`` and then by all remaining columns.
+    Rows are numbered by ``order`` and then by all remaining columns; a
+    metric that always returns one row (``one_row``) is simply row 1.
     """
     stamp = tu.ts_lit(tu.utc(as_of).replace(microsecond=0))
-    total = list(order) + [F.col(c).asc_nulls_last() for c in df.columns]
-    numbered = consecutive_row_numbers(df, total)
+    if one_row:
+        numbered = df.withColumn("row_no", F.lit(1))
+    else:
+        total = list(order) + [F.col(c).asc_nulls_last() for c in df.columns]
+        numbered = consecutive_row_numbers(df, total)
     return numbered.withColumns(
         {
             "metric": F.lit(metric),
@@ -143,7 +148,8 @@ def append_history(df: DataFrame, target: str, replace: bool = False) -> None:
     partitions (dynamic partition overwrite) and nothing else, so a rerun of
     a snapshot is idempotent.
     """
-    writer = df.write.partitionBy(*PARTITIONS)
+    # One task per snapshot partition: a snapshot lands as one file, not one per task.
+    writer = df.repartition(*PARTITIONS).write.partitionBy(*PARTITIONS)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -36,6 +36,7 @@ class MetricSpec:
     order: Callable[[], Sequence[Column]] = field(default=lambda: ())
     takes_as_of: bool = True
     takes_pid: bool = False
+    one_row: bool = False
 
 
 def _desc(*cols: str) -> Callable[[], Sequence[Column]]:
@@ -43,15 +44,15 @@ def _desc(*cols: str) -> Callable[[], Sequence[Column]]:
 
 
 REGISTRY: list[MetricSpec] = [
-    MetricSpec("running_queries", ("active_queries",), current.running_queries, "hourly", takes_as_of=False),
-    MetricSpec("query_runtime", ("query_log",), lasthour.query_runtime, "hourly"),
-    MetricSpec("queue_wait", ("queue_log",), lasthour.queue_wait, "hourly"),
-    MetricSpec("ungranted_locks", ("transactions",), current.ungranted_locks, "hourly", takes_as_of=False, takes_pid=True),
-    MetricSpec("vacuum_in_progress", ("transactions", "vacuum_log"), current.vacuum_in_progress, "hourly", takes_as_of=False),
-    MetricSpec("open_transactions", ("transactions",), current.open_transactions, "hourly", takes_as_of=False, takes_pid=True),
-    MetricSpec("heavy_redistribution", ("dist_steps",), lasthour.heavy_redistribution, "hourly"),
-    MetricSpec("alerted_queries", ("alerts",), lasthour.alerted_queries, "hourly"),
-    MetricSpec("spilled_queries", ("step_report",), lasthour.spilled_queries, "hourly"),
+    MetricSpec("running_queries", ("active_queries",), current.running_queries, "hourly", takes_as_of=False, one_row=True),
+    MetricSpec("query_runtime", ("query_log",), lasthour.query_runtime, "hourly", one_row=True),
+    MetricSpec("queue_wait", ("queue_log",), lasthour.queue_wait, "hourly", one_row=True),
+    MetricSpec("ungranted_locks", ("transactions",), current.ungranted_locks, "hourly", takes_as_of=False, takes_pid=True, one_row=True),
+    MetricSpec("vacuum_in_progress", ("transactions", "vacuum_log"), current.vacuum_in_progress, "hourly", takes_as_of=False, one_row=True),
+    MetricSpec("open_transactions", ("transactions",), current.open_transactions, "hourly", takes_as_of=False, takes_pid=True, one_row=True),
+    MetricSpec("heavy_redistribution", ("dist_steps",), lasthour.heavy_redistribution, "hourly", one_row=True),
+    MetricSpec("alerted_queries", ("alerts",), lasthour.alerted_queries, "hourly", one_row=True),
+    MetricSpec("spilled_queries", ("step_report",), lasthour.spilled_queries, "hourly", one_row=True),
     MetricSpec("missing_statistics", ("plan_nodes",), current.missing_statistics, "hourly",
                order=_desc("missingstats_plan_node"), takes_as_of=False),
     MetricSpec("queue_wait_by_queue", ("queue_log",), per_queue.queue_wait_by_queue, "hourly"),
@@ -108,7 +109,7 @@ def collect_snapshot(
         if not all(t in tables for t in spec.tables):
             continue
         result = history.normalise_values(run_metric(spec, tables, as_of, self_pid), legacy_text)
-        frames.append(history.stamp_results(result, spec.name, as_of, spec.order()))
+        frames.append(history.stamp_results(result, spec.name, as_of, spec.order(), spec.one_row))
     return history.widen_results(frames)
 
 

@@ -74,14 +74,18 @@ def read_telemetry_jdbc(
 def drop_repeats(df: DataFrame, table: str) -> DataFrame:
     """Collapse exact copies of rows of ``table``.
 
-    Where the table promises that rows equal in a key are copies, dedupe on
-    that key (the selected columns must include it); otherwise compare all
-    selected columns.  Apply after filters and projection, so only the
-    needed columns are shuffled.
+    Where the table promises that rows equal in a key are copies, the
+    selection must include that key (``ALIKE_KEYS``); a table without such a
+    key must be deduplicated on all its columns before projecting.  Apply
+    after filters and projection, so only the needed columns are shuffled.
     """
-    keys = ALIKE_KEYS.get(table)
-    if keys and all(k in df.columns for k in keys):
-        return df.dropDuplicates(keys)
+    keys = ALIKE_KEYS.get(table, [])
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"deduplicating {table} needs its key columns {missing}")
+    # When the selection holds the key, equal selections have equal keys and
+    # equal keys are copies, so a plain distinct is exact; it runs as a hash
+    # aggregate with a map-side partial step.
     return df.distinct()
 
 
