@@ -38,13 +38,15 @@ def queue_exec_correlation(queue_log: DataFrame) -> DataFrame:
     q = _queue(queue_log, ["service_class", "total_queue_time", "total_exec_time"]).where(
         (F.col("total_queue_time") >= 0) & (F.col("total_exec_time") >= 0)
     )
+    # Pearson's r as covariance over the product of deviations; try_divide keeps
+    # a zero-variance group NULL instead of failing under ANSI arithmetic.
+    x, y = F.col("total_queue_time").cast("double"), F.col("total_exec_time").cast("double")
+    sx, sy = F.stddev_pop(x), F.stddev_pop(y)
     return q.groupBy(F.col("service_class").alias("wlm_queue_id")).agg(
         F.count(F.lit(1)).alias("n"),
         F.when(
-            (F.count(F.lit(1)) >= 2)
-            & (F.var_pop("total_queue_time") > 0)
-            & (F.var_pop("total_exec_time") > 0),
-            F.corr("total_queue_time", "total_exec_time"),
+            (F.count(F.lit(1)) >= 2) & (sx > 0) & (sy > 0),
+            F.try_divide(F.covar_pop(x, y), sx * sy),
         ).alias("corr"),
     )
 
