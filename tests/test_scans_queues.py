@@ -21,6 +21,7 @@ CASES = [
     (qu.queue_wait_sla_hourly_job, qu.QUEUE_WAIT_SLA_HOURLY_SQL),
     (qu.queue_exec_correlation_job, qu.QUEUE_EXEC_CORRELATION_SQL),
     (qu.exact_runtime_percentiles_daily_job, qu.EXACT_RUNTIME_PERCENTILES_DAILY_SQL),
+    (qu.queue_slot_usage_hourly_job, qu.QUEUE_SLOT_USAGE_HOURLY_SQL),
 ]
 
 
@@ -86,3 +87,21 @@ def test_approx_top_scanned_tables_bounds(spark):
             assert abs(got[(d, t)] - f) <= 0.001 * total
         if f < 0.009 * total:
             assert (d, t) not in got
+
+
+def test_slot_usage_splits_time_over_hours(spark):
+    from datetime import datetime, timezone
+
+    from wlmlens.schemas import TELEMETRY_SCHEMAS
+
+    def t(h, m):
+        return datetime(2026, 11, 2, h, m, tzinfo=timezone.utc)
+
+    rows = [
+        (5, 1, 1, 10, 6, 2, t(9, 0), t(9, 0), 0, t(9, 30), t(11, 15), 0, "done"),
+        (5, 1, 1, 10, 6, 2, t(9, 0), t(9, 0), 0, t(9, 30), t(11, 15), 0, "done"),  # an exact repeat
+        (5, 2, 2, 11, 6, 1, t(10, 0), t(10, 0), 0, t(10, 0), t(10, 0), 0, "empty"),
+    ]
+    df = spark.createDataFrame(rows, TELEMETRY_SCHEMAS["queue_log"])
+    got = sorted((r.hour_start.hour, r.slot_seconds, r.statements) for r in qu.queue_slot_usage_hourly(df).collect())
+    assert got == [(9, 3600.0, 1), (10, 7200.0, 1), (11, 1800.0, 1)]

@@ -150,6 +150,40 @@ def approx_top_scanned_tables(scan_steps: DataFrame, share: float = 0.01) -> Dat
     )
 
 
+def queue_slot_usage_hourly(queue_log: DataFrame) -> DataFrame:
+    """Per UTC hour and queue: slot-seconds used by executing statements, for sizing queues.
+
+    Each statement holds ``slot_count`` slots from ``exec_start_time`` to
+    ``exec_end_time``; its time is split over the hours it overlaps (one row
+    per hour touched, never per pair of statements).  ``avg_slots_in_use``
+    is the slot-seconds divided by the hour's 3600 seconds.
+    """
+    q = _queue(queue_log, ["service_class", "slot_count", "exec_start_time", "exec_end_time"]).where(
+        F.col("slot_count").isNotNull() & (F.col("exec_end_time") > F.col("exec_start_time"))
+    )
+    start_us, end_us = F.unix_micros("exec_start_time"), F.unix_micros("exec_end_time")
+    hours = q.select(
+        "query", "service_class", "slot_count", start_us.alias("s"), end_us.alias("e"),
+        F.explode(
+            F.sequence(F.floor(start_us / F.lit(tu.HOUR_US)), F.floor((end_us - 1) / F.lit(tu.HOUR_US)))
+        ).alias("h"),
+    )
+    h0 = F.col("h") * F.lit(tu.HOUR_US)
+    overlap = F.least(F.col("e"), h0 + F.lit(tu.HOUR_US)) - F.greatest(F.col("s"), h0)
+    return (
+        hours.groupBy(F.col("h"), F.col("service_class").alias("wlm_queue_id"))
+        .agg(
+            (F.sum(F.col("slot_count") * overlap) / 1_000_000.0).alias("slot_seconds"),
+            F.count(F.lit(1)).alias("statements"),
+        )
+        .select(
+            F.timestamp_micros(F.col("h") * F.lit(tu.HOUR_US)).alias("hour_start"),
+            "wlm_queue_id", "slot_seconds", "statements",
+            (F.col("slot_seconds") / 3600.0).alias("avg_slots_in_use"),
+        )
+    )
+
+
 # Jobs over a telemetry source ------------------------------------------------
 
 
@@ -160,6 +194,7 @@ approx_runtime_percentiles_daily_job = table_job(approx_runtime_percentiles_dail
 approx_queries_by_queue_hourly_job = table_job(approx_queries_by_queue_hourly, "queue_log")
 approx_distinct_statements_daily_job = table_job(approx_distinct_statements_daily, "query_log")
 approx_top_scanned_tables_job = table_job(approx_top_scanned_tables, "scan_steps")
+queue_slot_usage_hourly_job = table_job(queue_slot_usage_hourly, "queue_log")
 
 
 # Reference SQL (DuckDB) over the telemetry tables.
@@ -196,3 +231,19 @@ SELECT day, wlm_queue_id, n,
        max(x) FILTER (WHERE rk = ceil(0.99 * n)) AS p99
 FROM r GROUP BY day, wlm_queue_id, n
 """
+
+QUEUE_SLOT_USAGE_HOURLY_SQL = """
+WITH w AS (
+  SELECT query, service_class, slot_count, epoch_us(exec_start_time) AS s, epoch_us(exec_end_time) AS e
+  FROM (SELECT DISTINCT * FROM queue_log) x
+  WHERE slot_count IS NOT NULL AND exec_end_time > exec_start_time
+), h AS (
+  SELECT *, unnest(generate_series(s // 3600000000, (e - 1) // 3600000000)) AS h FROM w
+)
+SELECT make_timestamp(h * 3600000000) AS hour_start, service_class AS wlm_queue_id,
+       sum(slot_count * (least(e, (h + 1) * 3600000000) - greatest(s, h * 3600000000))) / 1000000.0 AS slot_seconds,
+       count(*) AS statements,
+       sum(slot_count * (least(e, (h + 1) * 3600000000) - greatest(s, h * 3600000000))) / 1000000.0 / 3600.0
+         AS avg_slots_in_use
+FROM h GROUP BY h, service_class
+"""

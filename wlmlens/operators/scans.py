@@ -119,14 +119,16 @@ def unmatched_alerts(
 ) -> DataFrame:
     """Per alert kind: distinct alerts and those pointing at no recorded step."""
     key = ["query", "slice", "segment"]
+    a = alerts.distinct()
+    # Step tables are far larger than the alerts: keep only keys some alert names.
+    wanted = a.select(*key).distinct()
     steps = (
-        scan_steps.select(*key)
-        .unionByName(dist_steps.select(*key))
-        .unionByName(bcast_steps.select(*key))
+        scan_steps.select(*key).join(wanted, key, "left_semi")
+        .unionByName(dist_steps.select(*key).join(wanted, key, "left_semi"))
+        .unionByName(bcast_steps.select(*key).join(wanted, key, "left_semi"))
         .distinct()
         .withColumn("matched", F.lit(True))
     )
-    a = alerts.distinct()
     return (
         a.join(steps, key, "left")
         .groupBy(alert_kind("event").alias("kind"))
@@ -160,7 +162,13 @@ def vacuum_frequency_by_table(vacuum_summary: DataFrame, query_log: DataFrame) -
         F.count(F.lit(1)).alias("vacuums"),
         F.sum(F.col("elapsed_time") / 1_000_000.0).alias("total_elapsed_sec"),
     )
-    starts = query_log.groupBy("xid").agg(F.max("starttime").alias("last_start"))
+    vacuum_xids = v.select("xid").distinct()
+    starts = (
+        query_log.select("xid", "starttime")
+        .join(vacuum_xids, "xid", "left_semi")
+        .groupBy("xid")
+        .agg(F.max("starttime").alias("last_start"))
+    )
     last = (
         v.select("table_name", "xid").distinct()
         .join(starts, "xid")
