@@ -49,3 +49,11 @@ def test_series_equal_point_metrics_at_each_hour(spark):
         assert {(h, r.wlm_queue_id): r.lasthour_wlm_total_queuetime_by_queue for r in strict} == {
             k: v for k, v in wq.items() if k[0] == h
         }
+
+
+def test_catalog_source_and_dispatch(spark):
+    folder = data_dir("sf0.01")
+    read_telemetry(spark, folder, "alerts").createOrReplaceGlobalTempView("alerts")
+    by_path = series.hourly_series({"alerts": read_telemetry(spark, folder, "alerts")}, "alerted_queries")
+    by_catalog = series.hourly_series({"alerts": read_telemetry(spark, "catalog:global_temp", "alerts")}, "alerted_queries")
+    assert sorted(by_path.collect()) == sorted(by_catalog.collect())

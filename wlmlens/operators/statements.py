@@ -154,6 +154,9 @@ def rerun_after_abort(query_log: DataFrame, within_us: int = TEN_MINUTES_US) ->
     s = _statements(query_log, ["userid", "querytxt", "starttime", "aborted"]).where(
         F.col("querytxt").isNotNull()
     ).withColumn("text", F.rtrim("querytxt"))
+    # Only (user, text) pairs with an aborted statement can have a rerun.
+    aborted_keys = s.where(F.col("aborted") == 1).select("userid", "text").distinct()
+    s = s.join(aborted_keys, ["userid", "text"], "left_semi")
     starts = s.groupBy("userid", "text", "starttime").agg(
         F.min("query").alias("q"), F.min_by("aborted", "query").alias("ab")
     ).withColumn("bucket", F.floor(F.unix_micros("starttime") / F.lit(within_us)))

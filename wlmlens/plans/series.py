@@ -212,6 +212,26 @@ def hourly_queries_by_queue_series(
     )
 
 
+SERIES = {
+    "query_runtime": (hourly_query_runtime_series, ("query_log",)),
+    "queue_wait": (hourly_queue_wait_series, ("queue_log",)),
+    "heavy_redistribution": (hourly_redistribution_series, ("dist_steps",)),
+    "alerted_queries": (hourly_alerted_series, ("alerts",)),
+    "spilled_queries": (hourly_spilled_series, ("step_report",)),
+    "queue_wait_by_queue": (hourly_queue_wait_by_queue_series, ("queue_log",)),
+    "spills_by_queue": (hourly_spills_by_queue_series, ("step_report", "queue_log")),
+    "runtime_by_queue": (hourly_runtime_by_queue_series, ("queue_log",)),
+    "queries_by_queue": (hourly_queries_by_queue_series, ("queue_log",)),
+}
+
+
+def hourly_series(tables, metric: str, start: Moment = tu.DEFAULT_SERIES_START,
+                  end: Moment = tu.DEFAULT_SERIES_END) -> DataFrame:
+    """The backfill of one replayable hourly metric, by its name, over a mapping of tables."""
+    fn, names = SERIES[metric]
+    return fn(*[tables[t] for t in names], start=start, end=end)
+
+
 # Jobs over a telemetry source ------------------------------------------------
 
 

@@ -147,23 +147,16 @@ def snapshot_to_history(
 
 # Series that replay a point metric, with the history columns their values go to.
 BACKFILL = [
-    ("query_runtime", series.hourly_query_runtime_series, ("query_log",),
-     {"max_sec": "lasthour_maxqueryexecutiontime_sec", "avg_sec": "lasthour_avgqueryexecutiontime_sec"}),
-    ("queue_wait", series.hourly_queue_wait_series, ("queue_log",), {"queue_sec": "lasthour_wlm_queuetime"}),
-    ("heavy_redistribution", series.hourly_redistribution_series, ("dist_steps",),
-     {"heavy_step_rows": "lasthour_internal_broadcasting"}),
-    ("alerted_queries", series.hourly_alerted_series, ("alerts",), {"alerted_queries": "lasthour_perf_alert_count"}),
-    ("spilled_queries", series.hourly_spilled_series, ("step_report",),
-     {"spilled_queries": "lasthour_queries_spilled_to_disk_count"}),
-    ("queue_wait_by_queue", series.hourly_queue_wait_by_queue_series, ("queue_log",),
-     {"wlm_queue_id": "wlm_queue_id", "queue_sec": "lasthour_wlm_total_queuetime_by_queue"}),
-    ("spills_by_queue", series.hourly_spills_by_queue_series, ("step_report", "queue_log"),
-     {"wlm_queue_id": "wlm_queue_id", "spilled_queries": "lashour_wlm_queries_spilled_to_disk_count"}),
-    ("runtime_by_queue", series.hourly_runtime_by_queue_series, ("queue_log",),
-     {"wlm_queue_id": "wlm_queue_id", "max_sec": "lasthour_wlm_maxqueryexecutiontime_sec",
-      "avg_sec": "lasthour_wlm_avgqueryexecutiontime_sec"}),
-    ("queries_by_queue", series.hourly_queries_by_queue_series, ("queue_log",),
-     {"wlm_queue_id": "wlm_queue_id", "queries": "lasthour_wlm_query_count"}),
+    ("query_runtime", {"max_sec": "lasthour_maxqueryexecutiontime_sec", "avg_sec": "lasthour_avgqueryexecutiontime_sec"}),
+    ("queue_wait", {"queue_sec": "lasthour_wlm_queuetime"}),
+    ("heavy_redistribution", {"heavy_step_rows": "lasthour_internal_broadcasting"}),
+    ("alerted_queries", {"alerted_queries": "lasthour_perf_alert_count"}),
+    ("spilled_queries", {"spilled_queries": "lasthour_queries_spilled_to_disk_count"}),
+    ("queue_wait_by_queue", {"wlm_queue_id": "wlm_queue_id", "queue_sec": "lasthour_wlm_total_queuetime_by_queue"}),
+    ("spills_by_queue", {"wlm_queue_id": "wlm_queue_id", "spilled_queries": "lashour_wlm_queries_spilled_to_disk_count"}),
+    ("runtime_by_queue", {"wlm_queue_id": "wlm_queue_id", "max_sec": "lasthour_wlm_maxqueryexecutiontime_sec",
+                          "avg_sec": "lasthour_wlm_avgqueryexecutiontime_sec"}),
+    ("queries_by_queue", {"wlm_queue_id": "wlm_queue_id", "queries": "lasthour_wlm_query_count"}),
 ]
 
 
@@ -180,8 +173,8 @@ def hourly_history_rows(
     the number of queues).
     """
     frames = []
-    for metric, fn, names, mapping in BACKFILL:
-        s = fn(*[tables[t] for t in names], start=start, end=end)
+    for metric, mapping in BACKFILL:
+        s = series.hourly_series(tables, metric, start, end)
         stamp = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
         values = [F.col(src).alias(dst) for src, dst in mapping.items()]
         rows = s.select(stamp.alias("timestamp"), *values)
