@@ -56,7 +56,7 @@ def test_stream_restarts_from_checkpoint(spark):
         shutil.copy(os.path.join(full, f), live)
     q = hourly.start_stream(spark, os.path.join(work, "live"), "queue_wait", sink, ckpt, max_files_per_trigger=1)
     q.awaitTermination()
-    out = hourly.close_open_hours(spark, os.path.join(work, "live"), "queue_wait", sink, hourly.final_watermark(q))
+    out = hourly.close_open_hours(spark, os.path.join(work, "live"), "queue_wait", sink)
     assert spark.read.parquet(sink).count() > first
     assert assert_same(out, hourly.STREAM_QUEUE_WAIT_SQL, folder) > 0
 
@@ -82,3 +82,17 @@ def test_sessions_across_batches(spark):
     out = sessions.stream_user_sessions(spark, work, os.path.join(work, "s"), os.path.join(work, "sc"),
                                         max_files_per_trigger=1)
     assert assert_same(out, sessions.STREAM_USER_SESSIONS_SQL, folder) > 0
+
+
+@pytest.mark.parametrize("metric,table,col,sql", [
+    ("alerted_queries", "alerts", "event_time", hourly.STREAM_ALERTED_QUERIES_SQL),
+    ("queries_by_queue", "queue_log", "queue_start_time", hourly.STREAM_QUERIES_BY_QUEUE_SQL),
+    ("alert_kinds", "alerts", "event_time", hourly.STREAM_ALERT_KINDS_HOURLY_SQL),
+    ("query_runtime", "query_log", "starttime", hourly.STREAM_QUERY_RUNTIME_SQL),
+])
+def test_stream_over_several_batches(spark, metric, table, col, sql):
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="batches-")
+    split_by_time(spark, folder, table, col, 4, work)
+    out = hourly.run_to_end(spark, work, metric, sink=os.path.join(work, "sink"), max_files_per_trigger=1)
+    assert assert_same(out, sql, folder) > 0

@@ -4,21 +4,22 @@ Each metric is one transform that works on a streaming or a batch
 DataFrame.  On a stream it sets an event-time watermark (rows may come up
 to six hours late), removes exact repeats with state that expires with the
 watermark, and aggregates per UTC hour in append mode, so each hour is
-written once, when it can no longer change.  The sink is a Parquet folder
+written once, when it can no longer change.  Distinct counts are a first
+aggregation per (hour, statement) chained into a count per hour, so no
+state row holds a whole hour's set of statements.  The sink is a Parquet folder
 with Spark's exactly-once file-sink log, and progress lives in a checkpoint,
 so a stopped job restarts where it stopped without losing or repeating rows.
 
 A finite input (a backfill, a test) ends with the last hours still open.
 ``run_to_end`` then closes them: the same transform in batch mode over only
-the rows at or after the hour holding the final watermark, so the result
-equals the batch answer without rereading the whole input.
+the rows after the last emitted hour, so the result equals the batch answer
+without aggregating the whole input again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,24 +75,31 @@ def queue_wait_hourly(queue_log: DataFrame, delay: str = LATENESS) -> DataFrame:
     )
 
 
-def alerted_queries_hourly(alerts: DataFrame, delay: str = LATENESS) -> DataFrame:
-    """Per UTC hour: exact distinct user queries alerted (a set per open hour in state)."""
-    rows = _watermarked(alerts.where(F.col("userid") > 1), "event_time", delay)
+def _distinct_per_hour(rows: DataFrame, event_col: str, keys: list[str], out: str) -> DataFrame:
+    """Distinct ``query`` values per UTC hour (and ``keys``), without a set per hour.
+
+    First one row per (hour, keys, query), whose state is spread by query;
+    then those rows are counted per (hour, keys), a second aggregation
+    chained on the first one's window time.
+    """
+    per_query = rows.groupBy(_hour(event_col).alias("w"), *keys, "query").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        rows.groupBy(_hour("event_time").alias("w"))
-        .agg(F.size(F.collect_set("query")).cast("long").alias("alerted_queries"))
-        .select(F.col("w.start").alias("hour_start"), "alerted_queries")
+        per_query.groupBy(F.window(F.window_time("w"), HOUR).alias("w"), *keys)
+        .agg(F.count(F.lit(1)).alias(out))
+        .select(F.col("w.start").alias("hour_start"), *keys, out)
     )
 
 
+def alerted_queries_hourly(alerts: DataFrame, delay: str = LATENESS) -> DataFrame:
+    """Per UTC hour: exact distinct user queries alerted."""
+    rows = _watermarked(alerts.where(F.col("userid") > 1), "event_time", delay)
+    return _distinct_per_hour(rows, "event_time", [], "alerted_queries")
+
+
 def spilled_queries_hourly(step_report: DataFrame, delay: str = LATENESS) -> DataFrame:
     """Per UTC hour: exact distinct user queries with a spilled hash, sort or aggregate step."""
     rows = _watermarked(step_report.where(is_spill_step()), "start_time", delay)
-    return (
-        rows.groupBy(_hour("start_time").alias("w"))
-        .agg(F.size(F.collect_set("query")).cast("long").alias("spilled_queries"))
-        .select(F.col("w.start").alias("hour_start"), "spilled_queries")
-    )
+    return _distinct_per_hour(rows, "start_time", [], "spilled_queries")
 
 
 def runtime_by_queue_hourly(queue_log: DataFrame, delay: str = LATENESS) -> DataFrame:
@@ -108,19 +116,21 @@ def runtime_by_queue_hourly(queue_log: DataFrame, delay: str = LATENESS) -> Data
 def queries_by_queue_hourly(queue_log: DataFrame, delay: str = LATENESS) -> DataFrame:
     """Per UTC hour and queue: exact distinct statements entering the queue, non-system users."""
     rows = _watermarked(queue_log.where(F.col("userid") != 1), "queue_start_time", delay)
-    return (
-        rows.groupBy(_hour("queue_start_time").alias("w"), F.col("service_class").alias("wlm_queue_id"))
-        .agg(F.size(F.collect_set("query")).cast("long").alias("queries"))
-        .select(F.col("w.start").alias("hour_start"), "wlm_queue_id", "queries")
-    )
+    rows = rows.withColumn("wlm_queue_id", F.col("service_class"))
+    return _distinct_per_hour(rows, "queue_start_time", ["wlm_queue_id"], "queries")
 
 
 def alert_kinds_hourly(alerts: DataFrame, delay: str = LATENESS) -> DataFrame:
-    """Per UTC hour and alert kind: distinct alert rows and distinct queries."""
-    rows = _unique(_watermarked(alerts, "event_time", delay))
+    """Per UTC hour and alert kind: distinct alert rows and distinct queries.
+
+    Exact repeats are dropped with state that expires with the watermark;
+    rows are then counted per (hour, kind, query), and those per (hour, kind).
+    """
+    rows = _unique(_watermarked(alerts, "event_time", delay)).withColumn("kind", alert_kind("event"))
+    per_query = rows.groupBy(_hour("event_time").alias("w"), "kind", "query").agg(F.count(F.lit(1)).alias("n"))
     return (
-        rows.groupBy(_hour("event_time").alias("w"), alert_kind("event").alias("kind"))
-        .agg(F.count(F.lit(1)).alias("alerts"), F.size(F.collect_set("query")).cast("long").alias("queries"))
+        per_query.groupBy(F.window(F.window_time("w"), HOUR).alias("w"), "kind")
+        .agg(F.sum("n").alias("alerts"), F.count(F.lit(1)).alias("queries"))
         .select(F.col("w.start").alias("hour_start"), "kind", "alerts", "queries")
     )
 
@@ -170,28 +180,23 @@ def start_stream(
     return writer.start(sink)
 
 
-def final_watermark(query) -> datetime | None:
-    """The event-time watermark the query reached, or None if it never set one."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    if not mark:
-        return None
-    return datetime.fromisoformat(mark.replace("Z", "+00:00")).astimezone(timezone.utc)
-
+def close_open_hours(spark: SparkSession, source: str, metric: str, sink: str) -> DataFrame:
+    """Sink rows plus the hours still open at the end of input, computed in batch mode.
 
-def close_open_hours(
-    spark: SparkSession, source: str, metric: str, sink: str, watermark: datetime | None
-) -> DataFrame:
-    """Sink rows plus the hours still open at the end of input, computed in batch mode."""
+    The stream emits a window once the watermark passes its end, so the
+    emitted hours are exactly those up to the latest one in the sink; the
+    transform runs in batch mode over the rows after it only.
+    """
     spec = STREAMS[metric]
     rows = read_telemetry(spark, source, spec.table)
-    if watermark is not None:
-        cut = watermark.replace(minute=0, second=0, microsecond=0)
-        rows = rows.where(F.col(spec.event_col) >= tu.ts_lit(cut))
-    tail = spec.transform(rows)
     if not _has_files(spark, sink):
-        return tail
-    return spark.read.parquet(sink).unionByName(tail)
+        return spec.transform(rows)
+    emitted = spark.read.parquet(sink)
+    last = emitted.agg(F.max("hour_start")).first()[0]
+    if last is not None:
+        # a literal bound, so it reaches the scan as a pushed filter
+        rows = rows.where(F.col(spec.event_col) >= tu.ts_lit(last) + F.expr("INTERVAL 1 HOUR"))
+    return emitted.unionByName(spec.transform(rows))
 
 
 def _has_files(spark: SparkSession, path: str) -> bool:
@@ -214,7 +219,7 @@ def run_to_end(
     checkpoint = checkpoint or sink + "-checkpoint"
     query = start_stream(spark, source, metric, sink, checkpoint, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
-    return close_open_hours(spark, source, metric, sink, final_watermark(query))
+    return close_open_hours(spark, source, metric, sink)
 
 
 def _job(metric: str):
