@@ -1,4 +1,4 @@
-"""Command line for scheduled runs, e.g. ``spark-submit -m wlmlens.cli snapshot ...``.
+"""Command line for scheduled runs, e.g. ``spark-submit wlmlens/cli.py snapshot ...``.
 
 Subcommands:
 
