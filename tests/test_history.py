@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
-from wlmlens.functions.ranking import ranks_within_groups, top_k_per_group
+from wlmlens.functions.ranking import next_in_order, ranks_within_groups, top_k_per_group
 from wlmlens.plans import history, snapshot
 from wlmlens.schemas import PER_QUEUE_COLUMNS
 
@@ -84,3 +84,16 @@ def test_ranks_and_top_k_against_brute_force(spark):
     hot = sorted((r["rank"], r.x) for r in top if r.g == "hot")
     assert hot == [(1, 96.0), (2, 96.0), (3, 96.0)]
     assert sum(1 for r in top if r.g is None) == 2
+
+
+def test_next_in_order_against_brute_force(spark):
+    # a hot group over many partitions, a NULL group, singletons
+    data = [("hot", i * 3, i) for i in range(2000)] + [(None, 5, 1), (None, 2, 2)] + [(f"g{i}", 1, i) for i in range(30)]
+    df = spark.createDataFrame(data, "g string, t long, v long").repartition(11)
+    got = {(r.g, r.t): (r.next_t, r.next_v) for r in next_in_order(df, ["g"], "t", ["v"]).collect()}
+    want = {}
+    for g in {d[0] for d in data}:
+        rows = sorted((t, v) for gg, t, v in data if gg == g)
+        for (t, _), nxt in zip(rows, rows[1:] + [(None, None)]):
+            want[(g, t)] = nxt
+    assert got == want

@@ -70,3 +70,48 @@ def ranks_within_groups(
         .withColumn(rank_col, F.col("_offset") + F.col("_mid") - F.col("_first") + 1)
         .drop("_part", "_opart", "_mid", "_first", "_offset", *[f"_g_{c}" for c in group])
     )
+
+
+def next_in_order(
+    df: DataFrame, group: Sequence[str], order: str, carry: Sequence[str], prefix: str = "next_"
+) -> DataFrame:
+    """Attach to each row the following row of its group in ascending ``order``.
+
+    The rows are range-partitioned on (group, order), so a group holding most
+    rows spans many partitions.  Inside a partition the next row is a window
+    ``lead`` over that partition alone; the last row of a partition takes the
+    first row of the next non-empty partition, found in a table of one row
+    per partition.  Columns ``order`` and ``carry`` of the next row are
+    added with ``prefix``; they are NULL where the group ends.  ``order``
+    should be unique within a group.
+    """
+    keys = [F.col(c) for c in group] + [F.col(order)]
+    cols = [*group, order, *carry]
+    parts = df.select(*cols).repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part").orderBy(*keys)
+    nxt = parts.select(
+        *cols, "_part",
+        *[F.lead(c).over(within).alias(f"_n_{c}") for c in cols],
+        F.lead(F.lit(True)).over(within).alias("_has_next"),
+    )
+    firsts = parts.groupBy("_part").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*keys)).alias("_first")
+    )
+    following = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    boundary = firsts.select(
+        F.col("_part").alias("_bpart"),
+        F.first("_first", ignorenulls=True).over(following).alias("_f"),
+    )
+    joined = nxt.join(F.broadcast(boundary), F.col("_part") == F.col("_bpart"), "left")
+    at_end = F.col("_has_next").isNull()
+    same_next = F.lit(True)
+    same_first = F.lit(True)
+    for c in group:
+        same_next = same_next & F.col(c).eqNullSafe(F.col(f"_n_{c}"))
+        same_first = same_first & F.col(c).eqNullSafe(F.col(f"_f.{c}"))
+    out = [F.col(c) for c in cols]
+    for c in [order, *carry]:
+        in_part = F.when(same_next, F.col(f"_n_{c}"))
+        across = F.when(same_first, F.col(f"_f.{c}"))
+        out.append(F.when(at_end, across).otherwise(in_part).alias(f"{prefix}{c}"))
+    return joined.select(*out)

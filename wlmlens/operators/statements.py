@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
-from wlmlens.functions.ranking import top_k_per_group
+from wlmlens.functions.ranking import next_in_order, top_k_per_group
 from wlmlens.sources import drop_repeats
 from wlmlens.sources.telemetry import table_job
 
@@ -146,10 +146,10 @@ def rerun_after_abort(query_log: DataFrame, within_us: int = TEN_MINUTES_US) ->
     """Aborted statements that the same user ran again (same text) within ten minutes.
 
     The rerun is the earliest later start of the same (user, text), ties by
-    smaller query.  Starts are bucketed in ten-minute buckets: the next start
-    is found with a window inside the bucket, or else is the first start of
-    the following bucket, so no group larger than one bucket of one
-    (user, text) is ever sorted in one task and no pairs are formed.
+    smaller query.  Starts of one (user, text) are reduced to one row each
+    (smallest query), and each start is linked to the next one in a
+    range-partitioned order, so no (user, text) is sorted in one task and no
+    pairs are formed.
     """
     s = _statements(query_log, ["userid", "querytxt", "starttime", "aborted"]).where(
         F.col("querytxt").isNotNull()
@@ -159,37 +159,19 @@ def rerun_after_abort(query_log: DataFrame, within_us: int = TEN_MINUTES_US) ->
     s = s.join(aborted_keys, ["userid", "text"], "left_semi")
     starts = s.groupBy("userid", "text", "starttime").agg(
         F.min("query").alias("q"), F.min_by("aborted", "query").alias("ab")
-    ).withColumn("bucket", F.floor(F.unix_micros("starttime") / F.lit(within_us)))
-    w = Window.partitionBy("userid", "text", "bucket").orderBy("starttime")
-    nxt = starts.select(
-        "userid", "text", "starttime", "bucket",
-        F.lead("starttime").over(w).alias("n_start"),
-        F.lead("q").over(w).alias("n_q"),
-        F.lead("ab").over(w).alias("n_ab"),
-    )
-    firsts = starts.groupBy("userid", "text", "bucket").agg(
-        F.min_by(F.struct("starttime", "q", "ab"), "starttime").alias("f")
-    ).select(
-        "userid", "text", (F.col("bucket") - 1).alias("bucket"),
-        F.col("f.starttime").alias("f_start"), F.col("f.q").alias("f_q"), F.col("f.ab").alias("f_ab"),
-    )
-    linked = nxt.join(firsts, ["userid", "text", "bucket"], "left").select(
-        "userid", "text", "starttime",
-        F.coalesce("n_start", "f_start").alias("b_start"),
-        F.when(F.col("n_start").isNotNull(), F.col("n_q")).otherwise(F.col("f_q")).alias("b_q"),
-        F.when(F.col("n_start").isNotNull(), F.col("n_ab")).otherwise(F.col("f_ab")).alias("b_ab"),
     )
+    linked = next_in_order(starts, ["userid", "text"], "starttime", ["q", "ab"])
     aborted = s.where(F.col("aborted") == 1).select("query", "userid", "text", "starttime")
-    gap_us = F.unix_micros("b_start") - F.unix_micros("starttime")
+    gap_us = F.unix_micros("next_starttime") - F.unix_micros("starttime")
     return (
-        aborted.join(linked, ["userid", "text", "starttime"])
-        .where(F.col("b_start").isNotNull() & (gap_us <= F.lit(within_us)))
+        aborted.join(linked.drop("q", "ab"), ["userid", "text", "starttime"])
+        .where(F.col("next_starttime").isNotNull() & (gap_us <= F.lit(within_us)))
         .select(
             F.col("query").alias("aborted_query"),
-            F.col("b_q").alias("rerun_query"),
+            F.col("next_q").alias("rerun_query"),
             "userid",
             (gap_us / 1_000_000.0).alias("gap_sec"),
-            F.col("b_ab").alias("rerun_aborted"),
+            F.col("next_ab").alias("rerun_aborted"),
         )
     )
 
