@@ -26,14 +26,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``; on a cluster this must name a shared
-    file system.  Only when the setting is absent (a local session, a test) a
-    fresh local folder is made and recorded in the session.
+    file system, and a cluster session without it is an error.  Only a local
+    session (a test, a laptop) without the setting gets a fresh local folder,
+    recorded in the session.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(
+            f"set {CHECKPOINT_CONF} to a folder on a shared file system; "
+            "checkpoints and staging tables must survive the loss of an executor"
+        )
     local = tempfile.mkdtemp(prefix="wlmlens-ckpt-")
     spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
