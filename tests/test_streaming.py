@@ -96,3 +96,21 @@ def test_stream_over_several_batches(spark, metric, table, col, sql):
     split_by_time(spark, folder, table, col, 4, work)
     out = hourly.run_to_end(spark, work, metric, sink=os.path.join(work, "sink"), max_files_per_trigger=1)
     assert assert_same(out, sql, folder) > 0
+
+
+def test_dedup_restart_writes_each_statement_once(spark):
+    from wlmlens.streaming import sessions
+
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="dedup-restart-")
+    full = split_by_time(spark, folder, "query_log", "starttime", 4, os.path.join(work, "all"))
+    files = sorted(f for f in os.listdir(full) if f.endswith(".parquet"))
+    live = os.path.join(work, "live", "query_log.parquet")
+    os.makedirs(live)
+    target, ckpt = os.path.join(work, "t"), os.path.join(work, "c")
+    for batch in (files[:2], files[2:]):
+        for f in batch:
+            shutil.copy(os.path.join(full, f), live)
+        out = sessions.stream_query_log_dedup(spark, os.path.join(work, "live"), target, ckpt, max_files_per_trigger=1)
+    assert out.count() == out.select("query").distinct().count()
+    assert assert_same(out, sessions.STREAM_QUERY_LOG_DEDUP_SQL, folder) > 0
