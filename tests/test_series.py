@@ -57,3 +57,19 @@ def test_catalog_source_and_dispatch(spark):
     by_path = series.hourly_series({"alerts": read_telemetry(spark, folder, "alerts")}, "alerted_queries")
     by_catalog = series.hourly_series({"alerts": read_telemetry(spark, "catalog:global_temp", "alerts")}, "alerted_queries")
     assert sorted(by_path.collect()) == sorted(by_catalog.collect())
+
+
+def test_replay_equals_default_point_metric(spark):
+    folder = data_dir("odd")
+    w = read_telemetry(spark, folder, "queue_log")
+    start = datetime(2026, 11, 9, 10, tzinfo=timezone.utc)
+    got = {(r.hour_start.replace(tzinfo=timezone.utc), r.wlm_queue_id): r.queue_sec
+           for r in series.hourly_queue_wait_by_queue_replay(w, start, start + timedelta(hours=3)).collect()}
+    for k in range(3):
+        h = start + timedelta(hours=k)
+        point = {(h, r.wlm_queue_id): r.lasthour_wlm_total_queuetime_by_queue
+                 for r in per_queue.queue_wait_by_queue(w, h + timedelta(hours=1)).collect()}
+        mine = {key: v for key, v in got.items() if key[0] == h}
+        assert set(mine) == set(point)
+        for key in point:
+            assert abs(mine[key] - point[key]) < 1e-6

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
@@ -155,6 +155,72 @@ def hourly_queue_wait_by_queue_series(
     )
 
 
+def hourly_queue_wait_by_queue_replay(
+    queue_log: DataFrame,
+    start: Moment = tu.DEFAULT_SERIES_START,
+    end: Moment = tu.DEFAULT_SERIES_END,
+    configured: Iterable[int] = CONFIGURED_SERVICE_CLASSES,
+) -> DataFrame:
+    """Per hour: what the hourly per-queue wait metric, in its default form, returned.
+
+    That form sums, for configured classes above 4, every wait before the
+    run (a running total), and for unconfigured classes only the hour's
+    positive waits.  Running totals are the class's sum before ``start``
+    (folded into the first hour) plus a cumulative sum over the hours of the
+    range: a window per class over at most one row per hour.
+    """
+    s_us = int(tu.utc(start).timestamp()) * 1_000_000
+    e_us = int(tu.utc(end).timestamp()) * 1_000_000
+    n_hours = max(0, -(-(e_us - s_us) // tu.HOUR_US))
+    c = F.when(F.col("service_class").isin(list(configured)), F.col("service_class")).cast("int")
+    rows = drop_repeats(
+        queue_log.where(F.col("queue_start_time") < tu.ts_lit(end)).select(
+            "query", "service_class", "queue_start_time", "total_queue_time"
+        ),
+        "queue_log",
+    ).withColumn("c", c)
+    first_hour = F.timestamp_micros(F.lit(s_us))
+    per_hour = (
+        rows.where(F.col("c") > 4)
+        .select(
+            "c",
+            F.when(F.col("queue_start_time") < tu.ts_lit(start), first_hour)
+            .otherwise(tu.utc_hour("queue_start_time"))
+            .alias("hour_start"),
+            "total_queue_time",
+        )
+        .groupBy("c", "hour_start")
+        .agg(F.sum("total_queue_time").alias("t"), F.count(F.lit(1)).alias("n"))
+    )
+    # every hour of the range for every configured class seen, from a generator
+    grid = (
+        per_hour.select("c").distinct()
+        .select("c", F.explode(F.sequence(F.lit(0), F.lit(max(n_hours - 1, 0)))).alias("k"))
+        .select("c", F.timestamp_micros(F.lit(s_us) + F.col("k").cast("long") * F.lit(tu.HOUR_US)).alias("hour_start"))
+    )
+    if n_hours == 0:
+        grid = grid.where(F.lit(False))
+    running = Window.partitionBy("c").orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+    totals = (
+        grid.join(per_hour, ["c", "hour_start"], "left")
+        .select(
+            "hour_start", "c",
+            F.sum("t").over(running).alias("t"),
+            F.sum(F.coalesce("n", F.lit(0))).over(running).alias("n"),
+        )
+        .where(F.col("n") > 0)
+        .select("hour_start", F.col("c").alias("wlm_queue_id"), (F.col("t") / 1_000_000.0).alias("queue_sec"))
+    )
+    unconfigured = (
+        _in_range(rows, "queue_start_time", start, end)
+        .where(F.col("c").isNull() & (F.col("total_queue_time") > 0))
+        .groupBy(tu.utc_hour("queue_start_time").alias("hour_start"))
+        .agg((F.sum("total_queue_time") / 1_000_000.0).alias("queue_sec"))
+        .select("hour_start", F.lit(None).cast("int").alias("wlm_queue_id"), "queue_sec")
+    )
+    return totals.unionByName(unconfigured)
+
+
 def hourly_spills_by_queue_series(
     step_report: DataFrame,
     queue_log: DataFrame,
@@ -219,6 +285,7 @@ SERIES = {
     "alerted_queries": (hourly_alerted_series, ("alerts",)),
     "spilled_queries": (hourly_spilled_series, ("step_report",)),
     "queue_wait_by_queue": (hourly_queue_wait_by_queue_series, ("queue_log",)),
+    "queue_wait_by_queue_replay": (hourly_queue_wait_by_queue_replay, ("queue_log",)),
     "spills_by_queue": (hourly_spills_by_queue_series, ("step_report", "queue_log")),
     "runtime_by_queue": (hourly_runtime_by_queue_series, ("queue_log",)),
     "queries_by_queue": (hourly_queries_by_queue_series, ("queue_log",)),

@@ -152,7 +152,7 @@ BACKFILL = [
     ("heavy_redistribution", {"heavy_step_rows": "lasthour_internal_broadcasting"}),
     ("alerted_queries", {"alerted_queries": "lasthour_perf_alert_count"}),
     ("spilled_queries", {"spilled_queries": "lasthour_queries_spilled_to_disk_count"}),
-    ("queue_wait_by_queue", {"wlm_queue_id": "wlm_queue_id", "queue_sec": "lasthour_wlm_total_queuetime_by_queue"}),
+    ("queue_wait_by_queue_replay", {"wlm_queue_id": "wlm_queue_id", "queue_sec": "lasthour_wlm_total_queuetime_by_queue"}),
     ("spills_by_queue", {"wlm_queue_id": "wlm_queue_id", "spilled_queries": "lashour_wlm_queries_spilled_to_disk_count"}),
     ("runtime_by_queue", {"wlm_queue_id": "wlm_queue_id", "max_sec": "lasthour_wlm_maxqueryexecutiontime_sec",
                           "avg_sec": "lasthour_wlm_avgqueryexecutiontime_sec"}),
@@ -173,8 +173,9 @@ def hourly_history_rows(
     the number of queues).
     """
     frames = []
-    for metric, mapping in BACKFILL:
-        s = series.hourly_series(tables, metric, start, end)
+    for name, mapping in BACKFILL:
+        s = series.hourly_series(tables, name, start, end)
+        metric = name.removesuffix("_replay")
         stamp = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
         values = [F.col(src).alias(dst) for src, dst in mapping.items()]
         rows = s.select(stamp.alias("timestamp"), *values)
