@@ -15,9 +15,11 @@ from datetime import datetime
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,10 +89,16 @@ def abort_risk_model(query_log: DataFrame, queue_log: DataFrame, cut: datetime =
     at = tu.ts_lit(cut)
     train = data.where(F.col("starttime") < at)
     test = data.where(F.col("starttime") >= at)
-    model = Pipeline(
-        stages=_statement_stages()
-        + [LogisticRegression(featuresCol="features", labelCol="y", maxIter=60, regParam=0.02, elasticNetParam=0.0)]
-    ).fit(train)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", maxIter=60, elasticNetParam=0.0)
+    # regularisation chosen on a split of the training period only
+    search = TrainValidationSplit(
+        estimator=Pipeline(stages=_statement_stages() + [lr]),
+        estimatorParamMaps=ParamGridBuilder().addGrid(lr.regParam, [0.01, 0.03, 0.1, 0.3]).build(),
+        evaluator=BinaryClassificationEvaluator(labelCol="y"),
+        trainRatio=0.75,
+        seed=11,
+    )
+    model = search.fit(train).bestModel
     return model.transform(test).select(
         "query", vector_to_array("probability")[1].alias("p_abort")
     )
