@@ -5,7 +5,6 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from tests.oracle import assert_same, data_dir
-from wlmlens.functions import timeutil as tu
 from wlmlens.operators import lasthour, per_queue
 from wlmlens.plans import series
 from wlmlens.sources import read_telemetry

@@ -7,7 +7,6 @@ is *finished* when its ``endtime`` is set and not before its ``starttime``.
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
