@@ -92,6 +92,7 @@ def statements_running_at(query_log: DataFrame, as_of: datetime | str = tu.DEFAU
 
 
 def missing_statistics_job(spark: SparkSession, source: Source) -> DataFrame:
+    """Plan node texts reporting tables without planner statistics."""
     use_utc(spark)
     return missing_statistics(read_telemetry(spark, source, "plan_nodes"))
 
@@ -99,6 +100,7 @@ def missing_statistics_job(spark: SparkSession, source: Source) -> DataFrame:
 def statements_running_at_job(
     spark: SparkSession, source: Source, as_of: datetime | str = tu.DEFAULT_AS_OF
 ) -> DataFrame:
+    """Distinct user statements running at ``as_of``: started by then, not yet ended."""
     use_utc(spark)
     df = load(spark, source, "query_log", ["query", "userid", "starttime", "endtime"])
     return statements_running_at(df, as_of)

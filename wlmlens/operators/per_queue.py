@@ -105,11 +105,13 @@ def queries_by_queue(queue_log: DataFrame, as_of: datetime | str = tu.DEFAULT_AS
 def queue_wait_by_queue_job(
     spark: SparkSession, source: Source, as_of: datetime | str = tu.DEFAULT_AS_OF, strict_window: bool = False
 ) -> DataFrame:
+    """Seconds waited per configured queue above class 4; unconfigured queues merge into NULL."""
     use_utc(spark)
     return queue_wait_by_queue(read_telemetry(spark, source, "queue_log"), as_of, strict_window=strict_window)
 
 
 def spills_by_queue_job(spark: SparkSession, source: Source, as_of: datetime | str = tu.DEFAULT_AS_OF) -> DataFrame:
+    """Distinct spilled user queries of the hour, per queue they ran in (any time)."""
     use_utc(spark)
     return spills_by_queue(
         read_telemetry(spark, source, "step_report"), read_telemetry(spark, source, "queue_log"), as_of
@@ -117,11 +119,13 @@ def spills_by_queue_job(spark: SparkSession, source: Source, as_of: datetime | s
 
 
 def runtime_by_queue_job(spark: SparkSession, source: Source, as_of: datetime | str = tu.DEFAULT_AS_OF) -> DataFrame:
+    """Longest and mean queue-plus-execution time (s) per queue, non-system users."""
     use_utc(spark)
     return runtime_by_queue(read_telemetry(spark, source, "queue_log"), as_of)
 
 
 def queries_by_queue_job(spark: SparkSession, source: Source, as_of: datetime | str = tu.DEFAULT_AS_OF) -> DataFrame:
+    """Distinct statements per queue entering it in the hour, non-system users."""
     use_utc(spark)
     return queries_by_queue(read_telemetry(spark, source, "queue_log"), as_of)
 

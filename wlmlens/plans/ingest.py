@@ -165,17 +165,20 @@ def upsert_query_log_batches(
 
 
 def query_log_ingest_job(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Load the statement log into a clean table at ``target``; impossible rows go to ``quarantine``."""
     use_utc(spark)
     target = target or scratch_path(spark, "query_log_clean")
     return ingest_query_log(spark, source, target, target + "-quarantine")
 
 
 def step_logs_ingest_job(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Load the scan step log into a clean table at ``target``, partitioned by start date."""
     use_utc(spark)
     return ingest_scan_steps(spark, source, target or scratch_path(spark, "scan_steps_clean"))
 
 
 def query_log_upsert_job(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Merge the statement log into ``target`` day by day, in date order, then once more whole."""
     use_utc(spark)
     target = target or scratch_path(spark, "query_log_merged")
     return upsert_query_log_batches(spark, read_telemetry(spark, source, "query_log"), target)

@@ -93,11 +93,13 @@ def stream_user_sessions(
 
 
 def stream_query_log_dedup_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stream the statement log into a clean table, each statement once."""
     target = scratch_path(spark, "query_log_stream")
     return stream_query_log_dedup(spark, source, target, target + "-checkpoint")
 
 
 def stream_user_sessions_job(spark: SparkSession, source: str) -> DataFrame:
+    """Stream the statement log into per-user activity sessions split by 30 idle minutes."""
     sink = scratch_path(spark, "user_sessions")
     return stream_user_sessions(spark, source, sink, sink + "-checkpoint")
 
