@@ -7,9 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wlmlens.session import checkpoint_dir
+
 SALT_BUCKETS = 64
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` in the shared checkpoint folder and return the stored copy.
+
+    Used where the same partition-tagged rows are read twice (counts and
+    rows): a range shuffle evaluated twice may sample different bounds, so
+    both reads must come from one stored result.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence[str],
@@ -51,8 +64,10 @@ def ranks_within_groups(
     change any rank-based statistic.
     """
     keys = [F.col(c) for c in group] + [F.col(value)]
-    sorted_df = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(
-        {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    sorted_df = materialize(
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(
+            {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+        )
     )
     runs = sorted_df.groupBy(*group, "_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
@@ -87,7 +102,7 @@ def next_in_order(
     """
     keys = [F.col(c) for c in group] + [F.col(order)]
     cols = [*group, order, *carry]
-    parts = df.select(*cols).repartitionByRange(*keys).withColumn("_part", F.spark_partition_id())
+    parts = materialize(df.select(*cols).repartitionByRange(*keys).withColumn("_part", F.spark_partition_id()))
     within = Window.partitionBy("_part").orderBy(*keys)
     nxt = parts.select(
         *cols, "_part",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wlmlens.session import checkpoint_dir
+from wlmlens.functions.ranking import materialize
 from wlmlens.sources import drop_repeats
 from wlmlens.sources.telemetry import table_job
 
@@ -20,11 +20,6 @@ MAX_ROUNDS = 64
 WORKTABLE = "Internal Worktable"
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def plan_tree_depth(plan_nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per query: plan nodes and the depth of the plan tree (a root has depth 1).
 
@@ -42,14 +37,14 @@ def plan_tree_depth(plan_nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         F.when((F.col("parentid") != 0) & F.col("is_node"), F.col("parentid")).alias("anc"),
         F.when((F.col("parentid") != 0) & F.col("is_node"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
     )
-    state = _cut(state)
+    state = materialize(state)
     for _ in range(max_rounds):
         if state.where(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
         hop = state.select(
             "query", F.col("nodeid").alias("anc"), F.col("anc").alias("anc2"), F.col("dist").alias("dist2")
         )
-        state = _cut(
+        state = materialize(
             state.join(hop, ["query", "anc"], "left").select(
                 "query",
                 "nodeid",
@@ -80,12 +75,12 @@ def table_coaccess_components(scan_steps: DataFrame, max_rounds: int = MAX_ROUND
     )
     centers = pairs.groupBy("query").agg(F.min("name").alias("center"))
     edges = pairs.join(centers, "query").select("name", "center").where(F.col("name") != F.col("center")).distinct()
-    links = _cut(
+    links = materialize(
         edges.select(F.col("name").alias("src"), F.col("center").alias("dst"))
         .unionByName(edges.select(F.col("center").alias("src"), F.col("name").alias("dst")))
         .distinct()
     )
-    labels = _cut(pairs.select("name").distinct().withColumn("label", F.col("name")))
+    labels = materialize(pairs.select("name").distinct().withColumn("label", F.col("name")))
     for _ in range(max_rounds):
         offered = links.join(labels.withColumnRenamed("name", "src"), "src").groupBy(
             F.col("dst").alias("name")
@@ -96,7 +91,7 @@ def table_coaccess_components(scan_steps: DataFrame, max_rounds: int = MAX_ROUND
         jumped = step.join(
             step.select(F.col("name").alias("label"), F.col("label").alias("label2")), "label", "left"
         ).select("name", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = _cut(jumped)
+        jumped = materialize(jumped)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "name").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wlmlens.functions import timeutil as tu
+from wlmlens.functions.ranking import materialize
 from wlmlens.schemas import HISTORY_SCHEMA, PER_QUEUE_COLUMNS, ZERO_DEFAULT_COLUMNS
 
 ENVELOPE = ["guid", "row_no", "timestamp", "metric"]
@@ -69,11 +70,11 @@ def consecutive_row_numbers(df: DataFrame, order: Sequence[Column], name: str =
     The frame is range-partitioned by the sort; each partition's rows are
     numbered locally and offset by the row counts of the partitions before
     it.  Only one count per partition (a bounded, tiny table) is broadcast.
-    ``order`` must be total (include enough columns to break every tie) so
-    that both passes see the same partitioning.
+    The sorted, tagged rows are stored once (``materialize``) so the counts
+    and the numbered rows come from the same partitioning.
     """
-    sorted_df = df.orderBy(*order).withColumns(
-        {"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    sorted_df = materialize(
+        df.orderBy(*order).withColumns({"_part": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     )
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
