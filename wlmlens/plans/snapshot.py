@@ -3,7 +3,8 @@
 The registry says, for each metric, which tables it reads, how often it
 runs and how its rows are ordered.  A snapshot computes the metrics whose
 tables are present, normalises and stamps each result set, and widens them
-into history rows: one lazy plan and, when a target is given, one write.
+into history rows.  Multi-row result sets are stored once in the checkpoint
+folder to be numbered; the rest stays one plan and, with a target, one write.
 """
 
 from __future__ import annotations
