@@ -158,6 +158,20 @@ def append_history(df: DataFrame, target: str, replace: bool = False) -> None:
     writer.parquet(target)
 
 
+def append_history_jdbc(
+    df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 10_000
+) -> None:
+    """Append history rows to a table of a relational database, in batched parallel inserts.
+
+    Each task inserts its rows in batches of ``batch_size`` within one
+    transaction per task; the partition columns are written as plain columns.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+    props.setdefault("isolationLevel", "READ_COMMITTED")
+    df.write.mode("append").jdbc(url, table, properties=props)
+
+
 def upgrade_history(df: DataFrame) -> DataFrame:
     """Add the six per-queue columns to older history rows; two of them default to 0."""
     missing = {
