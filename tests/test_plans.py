@@ -43,3 +43,21 @@ def test_no_python_and_no_products(spark, job):
 def test_columns_are_pruned(spark):
     plan = _plan(lasthour.queue_wait_job(spark, data_dir("sf0.01")))
     assert "ReadSchema: struct<query:bigint,queue_start_time:timestamp,total_queue_time:bigint>" in plan
+
+
+def test_history_reads_prune_partitions(spark):
+    import os
+    import tempfile
+    from datetime import datetime, timedelta, timezone
+
+    from wlmlens.plans import history, snapshot
+
+    as_of = datetime(2026, 11, 14, 15, tzinfo=timezone.utc)
+    tables = snapshot.source_tables(spark, data_dir("sf0.001"), snapshot.LOG_TABLES)
+    target = os.path.join(tempfile.mkdtemp(prefix="prune-"), "h")
+    for moment in (as_of - timedelta(days=1), as_of):
+        history.append_history(snapshot.collect_snapshot(tables, moment, cadence="hourly"), target)
+    df = history.read_history(spark, target, start=as_of, end=as_of + timedelta(hours=1))
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(snapshot_date#" in plan and "snapshot_date#" in plan.split("PartitionFilters:")[1]
+    assert df.select("snapshot_date").distinct().count() == 1
