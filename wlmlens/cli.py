@@ -33,6 +33,7 @@ LIVE_TABLES = ("active_queries", "transactions", "vacuum_log")
 
 QUERIES = {
     "statements_running_at": current.statements_running_at_job,
+    "long_running_at": current.long_running_at_job,
     "missing_statistics": current.missing_statistics_job,
     "query_runtime": lasthour.query_runtime_job,
     "queue_wait": lasthour.queue_wait_job,

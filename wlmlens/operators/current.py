@@ -7,14 +7,14 @@ Each returns one row, except ``missing_statistics`` which lists texts.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.session import use_utc
-from wlmlens.sources import load, read_telemetry
+from wlmlens.sources import drop_repeats, load, read_telemetry
 from wlmlens.sources.telemetry import Source
 
 
@@ -88,6 +88,32 @@ def statements_running_at(query_log: DataFrame, as_of: datetime | str = tu.DEFAU
     return running.agg(F.countDistinct("query").alias("current_queries_running"))
 
 
+def long_running_at(
+    query_log: DataFrame, as_of: datetime | str = tu.DEFAULT_AS_OF, min_minutes: int = 30
+) -> DataFrame:
+    """User statements still running at ``as_of`` that started ``min_minutes`` or more before it.
+
+    Stuck or runaway statements, longest first: query, user, database and
+    the first 80 characters of the text (trailing blanks removed), with the
+    start and the seconds run so far.
+    """
+    at = tu.ts_lit(as_of)
+    cutoff = tu.ts_lit(tu.utc(as_of) - timedelta(minutes=min_minutes))
+    rows = query_log.where(
+        (F.col("starttime") <= cutoff)
+        & (F.col("endtime").isNull() | (F.col("endtime") > at))
+        & (F.col("userid") > 1)
+    ).select("query", "userid", "database", "querytxt", "starttime")
+    return drop_repeats(rows, "query_log").select(
+        "query",
+        "userid",
+        F.trim("database").alias("database"),
+        F.rtrim(F.substring("querytxt", 1, 80)).alias("text"),
+        "starttime",
+        tu.exact_seconds(F.col("starttime"), at).alias("running_sec"),
+    ).orderBy(F.col("running_sec").desc(), F.col("query").asc())
+
+
 # Jobs over a telemetry source ------------------------------------------------
 
 
@@ -106,6 +132,12 @@ def statements_running_at_job(
     return statements_running_at(df, as_of)
 
 
+def long_running_at_job(spark: SparkSession, source: Source, as_of: datetime | str = tu.DEFAULT_AS_OF) -> DataFrame:
+    """User statements still running at ``as_of`` that started 30 minutes or more before it."""
+    use_utc(spark)
+    return long_running_at(read_telemetry(spark, source, "query_log"), as_of)
+
+
 # Reference SQL (DuckDB) over the telemetry tables, for the default parameters.
 
 MISSING_STATISTICS_SQL = """
@@ -123,3 +155,12 @@ WHERE starttime <= TIMESTAMPTZ '2026-11-14 15:00:00+00'
   AND (endtime IS NULL OR endtime > TIMESTAMPTZ '2026-11-14 15:00:00+00')
   AND userid > 1
 """
+
+LONG_RUNNING_AT_SQL = """
+SELECT DISTINCT query, userid, trim(database) AS database, rtrim(substring(querytxt, 1, 80)) AS text,
+       timezone('UTC', starttime) AS starttime,
+       (epoch_us(TIMESTAMPTZ '2026-11-14 15:00:00+00') - epoch_us(starttime)) / 1000000.0 AS running_sec
+FROM query_log
+WHERE starttime <= TIMESTAMPTZ '2026-11-14 14:30:00+00'
+  AND (endtime IS NULL OR endtime > TIMESTAMPTZ '2026-11-14 15:00:00+00') AND userid > 1
+"""
