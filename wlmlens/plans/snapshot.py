@@ -10,6 +10,7 @@ folder to be numbered; the rest stays one plan and, with a target, one write.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
@@ -24,6 +25,7 @@ from wlmlens.sources import read_telemetry
 from wlmlens.sources.telemetry import Source
 
 DAILY_HOUR = 15
+STAMP_THREADS = 4
 
 Tables = Mapping[str, DataFrame]
 
@@ -105,12 +107,16 @@ def collect_snapshot(
     Each result set is normalised (only its own columns), stamped with one
     GUID and timestamp, and all are widened into the history schema.
     """
-    frames = []
-    for spec in due_metrics(as_of, cadence, daily_hour):
-        if not all(t in tables for t in spec.tables):
-            continue
+    specs = [m for m in due_metrics(as_of, cadence, daily_hour) if all(t in tables for t in m.tables)]
+
+    def stamped(spec: MetricSpec) -> DataFrame:
         result = history.normalise_values(run_metric(spec, tables, as_of, self_pid), legacy_text)
-        frames.append(history.stamp_results(result, spec.name, as_of, spec.order(), spec.one_row))
+        return history.stamp_results(result, spec.name, as_of, spec.order(), spec.one_row)
+
+    # Numbering stores each multi-row result set once; those Spark jobs are
+    # independent, so they are submitted from a few driver threads at once.
+    with ThreadPoolExecutor(max_workers=STAMP_THREADS) as pool:
+        frames = list(pool.map(stamped, specs))
     return history.widen_results(frames)
 
 
