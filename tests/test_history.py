@@ -97,3 +97,17 @@ def test_next_in_order_against_brute_force(spark):
         for (t, _), nxt in zip(rows, rows[1:] + [(None, None)]):
             want[(g, t)] = nxt
     assert got == want
+
+
+def test_keys_do_not_depend_on_session_zone(spark):
+    stamp = datetime(2026, 11, 14, 15, 7, 9, tzinfo=timezone.utc)
+    df = spark.createDataFrame([(stamp,)], "t timestamp")
+    cols = [history._utc_clock("t"), history.result_guid(F.lit("m"), F.col("t"))]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = df.select(*cols).first()
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = df.select(*cols).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(utc) == tuple(other) and utc[0] == "15:07:09"

@@ -30,7 +30,8 @@ _TYPES = {f.name: f.dataType for f in HISTORY_SCHEMA.fields}
 
 def result_guid(metric: Column, stamp: Column) -> Column:
     """A UUID-formatted key from the metric name and the run's timestamp."""
-    h = F.md5(F.concat_ws("|", metric, F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")))
+    # epoch seconds, not formatted text, so the key does not depend on the session zone
+    h = F.md5(F.concat_ws("|", metric, F.unix_seconds(stamp).cast("string")))
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),
@@ -138,10 +139,18 @@ def widen_results(frames: Iterable[DataFrame]) -> DataFrame:
             c = F.coalesce(c, F.lit(0).cast(_TYPES[name]))
         cols.append(c.alias(name))
     cols.append(tu.utc_date("timestamp").alias("snapshot_date"))
-    cols.append(F.date_format("timestamp", "HH:mm:ss").alias("snapshot_time"))
+    cols.append(_utc_clock("timestamp").alias("snapshot_time"))
     return union.select(*cols)
 
 
+def _utc_clock(col: str) -> Column:
+    """``HH:mm:ss`` of a timestamp in UTC, whatever the session zone."""
+    secs = F.pmod(F.unix_seconds(F.col(col)), F.lit(86_400))
+    return F.format_string(
+        "%02d:%02d:%02d", (secs / 3600).cast("int"), (F.pmod(secs, F.lit(3600)) / 60).cast("int"), F.pmod(secs, F.lit(60))
+    )
+
+
 def append_history(df: DataFrame, target: str, replace: bool = False) -> None:
     """Append history rows to the Parquet table at ``target``.
 
