@@ -65,7 +65,7 @@ def statement_features(query_log: DataFrame, queue_log: DataFrame) -> DataFrame:
         F.coalesce(F.col("service_class").cast("string"), F.lit("?")).alias("queue_cat"),
         F.log1p(F.greatest(F.coalesce("total_queue_time", F.lit(0)), F.lit(0)) / 1e6).alias("wait_log"),
         F.log1p(F.coalesce(F.length("querytxt"), F.lit(0))).alias("text_len_log"),
-        F.hour("starttime").cast("double").alias("start_hour"),
+        (F.pmod(F.unix_seconds("starttime"), F.lit(86_400)) / 3600).cast("int").cast("double").alias("start_hour"),
         F.col("querytxt").isNull().cast("double").alias("no_text"),
         _tokens(F.col("querytxt")).alias("tokens"),
     )
