@@ -27,7 +27,7 @@ from wlmlens.operators import (
 from wlmlens.plans import history, ingest, series, snapshot
 from wlmlens.session import use_utc
 from wlmlens.sources.telemetry import read_telemetry
-from wlmlens.streaming import hourly
+from wlmlens.streaming import hourly, sessions
 
 LIVE_TABLES = ("active_queries", "transactions", "vacuum_log")
 
@@ -57,7 +57,17 @@ QUERIES = {
     "runtime_regression": models.runtime_regression_job,
     "statement_clusters": models.statement_clusters_job,
 }
-for _module in (statements, scans, queues, series):
+QUERIES.update({
+    "history_append": snapshot.history_append_job,
+    "history_read": snapshot.history_read_job,
+    "hourly_history_backfill": snapshot.hourly_history_backfill_job,
+    "query_log_ingest": ingest.query_log_ingest_job,
+    "query_log_upsert": ingest.query_log_upsert_job,
+    "step_logs_ingest": ingest.step_logs_ingest_job,
+    "stream_query_log_dedup": sessions.stream_query_log_dedup_job,
+    "stream_user_sessions": sessions.stream_user_sessions_job,
+})
+for _module in (statements, scans, queues, series, hourly):
     for _name in dir(_module):
         if _name.endswith("_job") and _name != "table_job" and not _name.startswith("_"):
             QUERIES[_name[: -len("_job")]] = getattr(_module, _name)
