@@ -107,8 +107,10 @@ def abort_risk_model(query_log: DataFrame, queue_log: DataFrame, cut: datetime =
 def runtime_regression(query_log: DataFrame, queue_log: DataFrame, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Predicted run seconds of finished statements starting at or after ``cut``.
 
-    A gradient-boosted regression on ``log1p(run seconds)``, from text shape,
-    user, label, database, queue and wait, trained on earlier statements.
+    A gradient-boosted regression on ``log1p(run seconds)`` with absolute
+    loss (it aims at the median and is not pulled by the long tail), from
+    text shape, user, label, database, queue and wait, trained on earlier
+    statements.
     """
     data = (
         statement_features(query_log, queue_log)
@@ -118,7 +120,8 @@ def runtime_regression(query_log: DataFrame, queue_log: DataFrame, cut: datetime
     )
     at = tu.ts_lit(cut)
     model = Pipeline(
-        stages=_statement_stages() + [GBTRegressor(featuresCol="features", labelCol="y", maxIter=30, maxDepth=5)]
+        stages=_statement_stages()
+        + [GBTRegressor(featuresCol="features", labelCol="y", maxIter=30, maxDepth=5, lossType="absolute")]
     ).fit(data.where(F.col("starttime") < at))
     return model.transform(data.where(F.col("starttime") >= at)).select(
         "query", "run_sec", F.expm1("prediction").alias("predicted_sec")
