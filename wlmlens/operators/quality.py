@@ -17,19 +17,24 @@ TIMES = {
 
 def _report(name: str, df: DataFrame, known_queries: DataFrame | None) -> DataFrame:
     start, end = TIMES[name]
+    source = F.lit(name).alias("source")
     counts = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col(end).isNull(), 1)).alias("null_end"),
         F.count(F.when(F.col(end) < F.col(start), 1)).alias("end_before_start"),
-    )
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    ).select(source, "*")
+    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).select(source, "*")
     if known_queries is None:
-        unknown = df.sparkSession.range(1).select(F.lit(0).cast("long").alias("unknown_query"))
+        unknown = counts.select("source", F.lit(0).cast("long").alias("unknown_query"))
     else:
-        unknown = df.select("query").join(known_queries, "query", "left_anti").agg(
-            F.count(F.lit(1)).alias("unknown_query")
+        unknown = (
+            df.select("query").join(known_queries, "query", "left_anti")
+            .agg(F.count(F.lit(1)).alias("unknown_query"))
+            .select(source, "*")
         )
-    wide = counts.crossJoin(distinct).crossJoin(unknown).select(
+    # each side is one row keyed by the source name
+    wide = counts.join(distinct, "source").join(unknown, "source").select(
+        "source",
         "rows",
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
         "null_end",
@@ -37,7 +42,7 @@ def _report(name: str, df: DataFrame, known_queries: DataFrame | None) -> DataFr
         "unknown_query",
     )
     stack = ", ".join(f"'{c}', {c}" for c in CHECKS)
-    return wide.selectExpr(f"'{name}' AS source", f"stack({len(CHECKS)}, {stack}) AS (check, n)", "rows").select(
+    return wide.selectExpr("source", f"stack({len(CHECKS)}, {stack}) AS (check, n)", "rows").select(
         "source", "check", "n", (F.col("n") / F.col("rows")).alias("share")
     )
 
@@ -46,8 +51,8 @@ def telemetry_quality_report(query_log: DataFrame, queue_log: DataFrame, scan_st
     """Per log and check: rows, repeated rows, missing end times, ends before starts and
     rows whose statement is unknown to the statement log, with their share of the rows.
 
-    Each check is a one-row global aggregate; the one-row results are
-    combined with cross joins of single rows, which cannot fan out.
+    Each check is a one-row global aggregate keyed by the log's name; the
+    one-row results are joined on that name.
     """
     known = query_log.select("query").distinct()
     return (
