@@ -3,7 +3,7 @@
 import pytest
 
 from tests.oracle import data_dir
-from wlmlens.operators import lasthour, per_queue, reports, scans, statements
+from wlmlens.operators import lasthour, per_queue, quality, reports, scans, statements
 from wlmlens.plans import series
 
 
@@ -32,7 +32,8 @@ def test_time_bounds_are_pushed_to_the_scan(spark, job, column):
 @pytest.mark.parametrize(
     "job",
     [reports.alert_impact_job, reports.filter_costs_job, statements.rerun_after_abort_job,
-     statements.top_statements_per_database_job, scans.unmatched_alerts_job, per_queue.spills_by_queue_job],
+     statements.top_statements_per_database_job, scans.unmatched_alerts_job, per_queue.spills_by_queue_job,
+     quality.telemetry_quality_report_job],
 )
 def test_no_python_and_no_products(spark, job):
     plan = _plan(job(spark, data_dir("sf0.01")))

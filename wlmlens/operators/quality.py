@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wlmlens.sources.telemetry import table_job
 
-CHECKS = ["rows", "repeated_rows", "null_end", "end_before_start", "unknown_query"]
 TIMES = {
     "query_log": ("starttime", "endtime"),
     "queue_log": ("queue_start_time", "exec_end_time"),
@@ -16,51 +15,53 @@ TIMES = {
 
 
 def _report(name: str, df: DataFrame, known_queries: DataFrame | None) -> DataFrame:
+    """The five checks of one log as (source, check, n) rows, without joins."""
     start, end = TIMES[name]
-    source = F.lit(name).alias("source")
     counts = df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col(end).isNull(), 1)).alias("null_end"),
         F.count(F.when(F.col(end) < F.col(start), 1)).alias("end_before_start"),
-    ).select(source, "*")
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows")).select(source, "*")
+    ).selectExpr(
+        f"'{name}' AS source",
+        "stack(3, 'rows', rows, 'null_end', null_end, 'end_before_start', end_before_start) AS (check, n)",
+    )
+    distinct = df.distinct().agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(name).alias("source"), F.lit("distinct_rows").alias("check"), "n"
+    )
     if known_queries is None:
-        unknown = counts.select("source", F.lit(0).cast("long").alias("unknown_query"))
+        unknown = df.sparkSession.range(1).select(
+            F.lit(name).alias("source"), F.lit("unknown_query").alias("check"), F.lit(0).cast("long").alias("n")
+        )
     else:
         unknown = (
             df.select("query").join(known_queries, "query", "left_anti")
-            .agg(F.count(F.lit(1)).alias("unknown_query"))
-            .select(source, "*")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(name).alias("source"), F.lit("unknown_query").alias("check"), "n")
         )
-    # each side is one row keyed by the source name
-    wide = counts.join(distinct, "source").join(unknown, "source").select(
-        "source",
-        "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-        "null_end",
-        "end_before_start",
-        "unknown_query",
-    )
-    stack = ", ".join(f"'{c}', {c}" for c in CHECKS)
-    return wide.selectExpr("source", f"stack({len(CHECKS)}, {stack}) AS (check, n)", "rows").select(
-        "source", "check", "n", (F.col("n") / F.col("rows")).alias("share")
-    )
+    return counts.unionByName(distinct).unionByName(unknown)
 
 
 def telemetry_quality_report(query_log: DataFrame, queue_log: DataFrame, scan_steps: DataFrame) -> DataFrame:
     """Per log and check: rows, repeated rows, missing end times, ends before starts and
     rows whose statement is unknown to the statement log, with their share of the rows.
 
-    Each check is a one-row global aggregate keyed by the log's name; the
-    one-row results are joined on that name.
+    Each check is a one-row global aggregate; the results are stacked as
+    rows and the shares come from a window over each log's five rows.
     """
     known = query_log.select("query").distinct()
-    return (
+    checks = (
         _report("query_log", query_log, None)
         .unionByName(_report("queue_log", queue_log, known))
         .unionByName(_report("scan_steps", scan_steps, known))
     )
-
+    per_source = Window.partitionBy("source")
+    rows = F.max(F.when(F.col("check") == "rows", F.col("n"))).over(per_source)
+    return checks.select(
+        "source",
+        F.when(F.col("check") == "distinct_rows", F.lit("repeated_rows")).otherwise(F.col("check")).alias("check"),
+        F.when(F.col("check") == "distinct_rows", rows - F.col("n")).otherwise(F.col("n")).alias("n"),
+        rows.alias("rows"),
+    ).select("source", "check", "n", (F.col("n") / F.col("rows")).alias("share"))
 
 telemetry_quality_report_job = table_job(telemetry_quality_report, "query_log", "queue_log", "scan_steps")
 
