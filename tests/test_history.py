@@ -111,3 +111,25 @@ def test_keys_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(utc) == tuple(other) and utc[0] == "15:07:09"
+
+
+def test_compaction_keeps_rows_and_leaves_one_file_per_snapshot(spark):
+    import glob
+
+    tables = snapshot.source_tables(spark, data_dir("odd"), snapshot.LOG_TABLES)
+    work = tempfile.mkdtemp(prefix="compact-")
+    target = os.path.join(work, "h")
+    rows = snapshot.collect_snapshot(tables, AS_OF, cadence="hourly")
+    # a writer that does not cluster by snapshot leaves several files per partition
+    rows.repartition(4).write.partitionBy(*history.PARTITIONS).mode("append").parquet(target)
+    before = _rows(history.read_history(spark, target))
+    files = glob.glob(os.path.join(target, "snapshot_date=*", "snapshot_time=*", "*.parquet"))
+    assert len(files) > len(glob.glob(os.path.join(target, "snapshot_date=*", "snapshot_time=*")))
+    later = snapshot.collect_snapshot(tables, AS_OF + timedelta(hours=1), cadence="hourly")
+    later.repartition(3).write.partitionBy(*history.PARTITIONS).mode("append").parquet(target)
+    n = history.compact_history(spark, target, AS_OF.date(), AS_OF.date(), os.path.join(work, "stage"))
+    after = history.read_history(spark, target)
+    assert n == after.count() == len(before) + later.count()
+    assert _rows(history.read_history(spark, target, end=AS_OF + timedelta(minutes=1))) == before
+    for part in glob.glob(os.path.join(target, "snapshot_date=*", "snapshot_time=*")):
+        assert len(glob.glob(os.path.join(part, "*.parquet"))) == 1

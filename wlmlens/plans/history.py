@@ -181,6 +181,22 @@ def append_history_jdbc(
     df.write.mode("append").jdbc(url, table, properties=props)
 
 
+def compact_history(spark: SparkSession, path: str, first_day, last_day, staging: str) -> int:
+    """Rewrite the snapshot partitions of ``[first_day, last_day]`` as one file each.
+
+    Many appends and replaces leave several small files per snapshot.  The
+    days' rows are first copied to ``staging`` (so the rewrite never reads
+    the files it replaces), then written back with dynamic partition
+    overwrite, which swaps only those partitions.  Rows and keys are
+    unchanged; a rerun is harmless.  Returns the number of rows rewritten.
+    """
+    days = (F.col("snapshot_date") >= F.lit(first_day)) & (F.col("snapshot_date") <= F.lit(last_day))
+    spark.read.schema(HISTORY_SCHEMA).parquet(path).where(days).write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(HISTORY_SCHEMA).parquet(staging)
+    append_history(staged, path, replace=True)
+    return staged.count()
+
+
 def upgrade_history(df: DataFrame) -> DataFrame:
     """Add the six per-queue columns to older history rows; two of them default to 0."""
     missing = {
