@@ -53,3 +53,23 @@ def test_runtime_regression_and_clusters(spark):
     clusters = models.statement_clusters(q)
     assert clusters.select("fingerprint").distinct().count() == clusters.count() > 0
     assert clusters.agg(F.sum("statements")).first()[0] == q.where("querytxt IS NOT NULL").select("query").distinct().count()
+
+
+def test_statement_clusters_separate_families(spark):
+    from datetime import datetime, timezone
+
+    from wlmlens.schemas import TELEMETRY_SCHEMAS
+
+    # made-up statements of two families, with literal and spacing variations
+    selects = [f"select region, sum(amount) from sales_{i % 3} where day = '{i}' group by region" for i in range(12)]
+    loads = [f"copy events_{i % 4} from 's3://bucket/part-{i}' format parquet" for i in range(12)]
+    t = datetime(2026, 11, 2, tzinfo=timezone.utc)
+    rows = [(5, i, "default", i, 1, "db", txt, t, t, 0) for i, txt in enumerate(selects + loads)]
+    df = spark.createDataFrame(rows, TELEMETRY_SCHEMAS["query_log"])
+    out = models.statement_clusters(df, k=2).collect()
+    family = {r.fingerprint: ("select" if r.fingerprint.startswith("select") else "copy") for r in out}
+    clusters = {}
+    for r in out:
+        clusters.setdefault(r.cluster, set()).add(family[r.fingerprint])
+    assert sorted(len(v) for v in clusters.values()) == [1, 1]
+    assert sum(r.statements for r in out) == 24
