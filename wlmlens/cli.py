@@ -25,7 +25,7 @@ from wlmlens.operators import (
     current, graphs, lasthour, models, per_queue, quality, queues, reports, scans, statements,
 )
 from wlmlens.plans import history, ingest, series, snapshot
-from wlmlens.session import use_utc
+from wlmlens.session import path_exists, use_utc
 from wlmlens.sources.telemetry import read_telemetry
 from wlmlens.streaming import hourly, sessions
 
@@ -73,15 +73,10 @@ for _module in (statements, scans, queues, series, hourly):
             QUERIES[_name[: -len("_job")]] = getattr(_module, _name)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _tables(spark: SparkSession, source: str) -> dict:
     tables = snapshot.source_tables(spark, source, snapshot.LOG_TABLES)
     for t in LIVE_TABLES:
-        if _exists(spark, f"{source.rstrip('/')}/{t}.parquet"):
+        if path_exists(spark, f"{source.rstrip('/')}/{t}.parquet"):
             tables[t] = read_telemetry(spark, source, t)
     return tables
 

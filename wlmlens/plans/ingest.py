@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
-from wlmlens.session import scratch_path, use_utc
+from wlmlens.session import path_exists, scratch_path, use_utc
 from wlmlens.sources import drop_repeats, read_telemetry
 from wlmlens.sources.telemetry import Source
 
@@ -94,18 +94,11 @@ def _merged_log(target: str) -> str:
 
 def _read_merged(spark: SparkSession, target: str) -> set[str]:
     path = _merged_log(target)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return set()
     return {r.batch for r in spark.read.json(path).collect()}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def _record_merged(spark: SparkSession, target: str, batch: str) -> None:
     spark.createDataFrame([(batch,)], "batch string").write.mode("append").json(_merged_log(target))
 
@@ -122,7 +115,7 @@ def merge_statements(spark: SparkSession, batch: DataFrame, target: str, staging
         "start_date", tu.utc_date("starttime")
     )
     merged = rows
-    if _exists(spark, target):
+    if path_exists(spark, target):
         dates = rows.select("start_date").distinct()
         current = spark.read.parquet(target).join(dates, "start_date", "left_semi")
         kept = current.join(rows.select("query"), "query", "left_anti")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.functions.text import alert_kind, is_spill_step
-from wlmlens.session import scratch_path, use_utc
+from wlmlens.session import path_exists, scratch_path, use_utc
 from wlmlens.sources.telemetry import read_telemetry, read_telemetry_stream
 
 LATENESS = "6 hours"
@@ -189,7 +189,7 @@ def close_open_hours(spark: SparkSession, source: str, metric: str, sink: str) -
     """
     spec = STREAMS[metric]
     rows = read_telemetry(spark, source, spec.table)
-    if not _has_files(spark, sink):
+    if not path_exists(spark, sink):
         return spec.transform(rows)
     emitted = spark.read.parquet(sink)
     last = emitted.agg(F.max("hour_start")).first()[0]
@@ -199,12 +199,6 @@ def close_open_hours(spark: SparkSession, source: str, metric: str, sink: str) -
     return emitted.unionByName(spec.transform(rows))
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def run_to_end(
     spark: SparkSession,
     source: str,

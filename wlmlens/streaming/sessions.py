@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wlmlens.session import scratch_path, use_utc
+from wlmlens.session import path_exists, scratch_path, use_utc
 from wlmlens.sources.telemetry import read_telemetry, read_telemetry_stream
-from wlmlens.streaming.hourly import LATENESS, _has_files, _unique, _watermarked
+from wlmlens.streaming.hourly import LATENESS, _unique, _watermarked
 
 QUERY_LOG_COLUMNS = [
     "userid", "query", "label", "xid", "pid", "database", "querytxt", "starttime", "endtime", "aborted",
@@ -68,7 +68,7 @@ def close_open_sessions(spark: SparkSession, source: str, sink: str) -> DataFram
     sessionised again in batch mode.
     """
     rows = read_telemetry(spark, source, "query_log")
-    if not _has_files(spark, sink):
+    if not path_exists(spark, sink):
         return user_sessions(rows)
     emitted = spark.read.parquet(sink)
     last_end = emitted.groupBy("userid").agg(F.max("session_end").alias("last_end"))
