@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,6 +52,32 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once below the checkpoint folder and return the stored copy.
+
+    Cuts the lineage behind an expensive or order-dependent step: later reads
+    see one result, also after executors are lost.  The folder is removed
+    when the session ends, or earlier by ``discard``.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
+    copy = spark.read.schema(df.schema).parquet(path)
+    copy._stored_path = path
+    return copy
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the folder behind a table that ``stored`` made in this run."""
+    path = getattr(df, "_stored_path", None)
+    if path is not None:
+        spark = df.sparkSession
+        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def local_session(app: str = "wlmlens", cores: int = 8) -> SparkSession:
     """A local session with the settings used in tests and benchmarks."""
     spark = (
