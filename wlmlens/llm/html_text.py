@@ -2,8 +2,8 @@
 
 Pages with semantic elements teach the trees: what lies in ``article`` or ``main`` is content, menus,
 footers and the like are not.  Half of the training pages are shown without the names of the content
-elements, so that text density, links, position and siblings must tell the same, and a piece of furniture is
-put into each article, as sites do with comments and adverts.  The decoder then labels each
+elements, so that text density, links, position and siblings must tell the same, and half of them
+get a piece of furniture inside the article, as sites do with comments and adverts.  The decoder then labels each
 page's tree as a whole: content may begin once on the way down, and furniture inside content
 ends it, so a node never contradicts those above and below it.
 """
@@ -277,7 +277,7 @@ def fit_trees(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Trees | None
     def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for page, text in zip(batch["page"], batch["html"]):
-                nodes = parse(with_furniture(text, page))
+                nodes = parse(with_furniture(text, page) if page // 2 % 2 else text)
                 labels = semantic_labels(nodes)
                 if labels is not None:
                     features = node_features(nodes)

@@ -114,8 +114,8 @@ def _rate(texts: pd.Series) -> pd.DataFrame:
 _rate = _rate.asNondeterministic()  # so that a filter on its result doesn't run it a second time
 
 
-def rate_documents(documents: DataFrame, max_lost: float = 0.5) -> DataFrame:
-    """``documents`` with a column ``quality``: counts, verdict and cleaned text.
+def rate_documents(documents: DataFrame, max_lost: float = 0.5, column: str = "quality") -> DataFrame:
+    """``documents`` with a new ``column``: counts, verdict and cleaned text.
 
     Lines are judged first (``line_fails``; a line that repeats an earlier one fails too) and
     removed in ``clean_text``.  A document is ``kept`` unless it
@@ -126,19 +126,19 @@ def rate_documents(documents: DataFrame, max_lost: float = 0.5) -> DataFrame:
 
     NULL and empty texts have no words and fail.  Other columns pass through as they are.
     """
-    rated = documents.withColumn("quality", _rate(F.col("text").cast("string")))
-    q = F.col("quality")
+    rated = documents.withColumn(column, _rate(F.col("text").cast("string")))
+    q = F.col(column)
     failed = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
     return rated.withColumn(
-        "quality",
+        column,
         q.withField("base_failed", failed).withField("kept", ~failed & (q["lost_words"] <= max_lost * q["n_words"])),
     )
 
 
 def clean_documents(documents: DataFrame) -> DataFrame:
     """The documents worth keeping, without their failing lines; columns as before."""
-    columns = [F.col("quality.clean_text").alias("text") if c == "text" else F.col(c) for c in documents.columns]
-    clean = rate_documents(documents).where("quality.kept").select(*columns)
+    columns = [F.col("_rated.clean_text").alias("text") if c == "text" else F.col(c) for c in documents.columns]
+    clean = rate_documents(documents, column="_rated").where("_rated.kept").select(*columns)
     if "n_chars" in documents.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return clean
