@@ -12,22 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wlmlens.functions.components import connected_components
 from wlmlens.functions.ranking import materialize
 from wlmlens.sources import drop_repeats
 from wlmlens.sources.telemetry import table_job
 
-MAX_ROUNDS = 64
 WORKTABLE = "Internal Worktable"
 
 
-def plan_tree_depth(plan_nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def plan_tree_depth(plan_nodes: DataFrame) -> DataFrame:
     """Per query: plan nodes and the depth of the plan tree (a root has depth 1).
 
     A node whose parent is 0 or not a node of the same query is a root.
     Depths come from pointer doubling: every node holds an ancestor and the
     distance to it; each round replaces the ancestor by the ancestor's
     ancestor and adds the distances, so chains of any length finish in
-    about log2(depth) rounds.
+    about log2(depth) rounds.  No tree is deeper than its number of nodes:
+    what is unfinished after that many steps hangs on a loop of parents, and
+    the depth of such a query is NULL.
     """
     nodes = drop_repeats(plan_nodes.select("query", "nodeid", "parentid"), "plan_nodes")
     parents = nodes.select("query", F.col("nodeid").alias("parentid"), F.lit(True).alias("is_node"))
@@ -38,7 +40,8 @@ def plan_tree_depth(plan_nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         F.when((F.col("parentid") != 0) & F.col("is_node"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
     )
     state = materialize(state)
-    for _ in range(max_rounds):
+    largest = state.groupBy("query").count().agg(F.max("count")).first()[0] or 0
+    for _ in range(largest.bit_length() + 1):
         if state.where(F.col("anc").isNotNull()).limit(1).count() == 0:
             break
         hop = state.select(
@@ -54,18 +57,16 @@ def plan_tree_depth(plan_nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         )
     return state.groupBy("query").agg(
         F.count(F.lit(1)).alias("nodes"),
-        F.max(F.when(F.col("anc").isNull(), F.col("dist") + 1)).cast("int").alias("depth"),
+        F.when(F.count("anc") == 0, F.max("dist") + 1).cast("int").alias("depth"),
     )
 
 
-def table_coaccess_components(scan_steps: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def table_coaccess_components(scan_steps: DataFrame) -> DataFrame:
     """Tables linked (directly or through others) by being scanned in the same query.
 
     Each query links its tables to its smallest table name (a star, never
-    all pairs), which leaves one small edge list over table names.  Labels
-    start as the name itself and repeatedly take the smallest label of a
-    neighbour and of their label's own label, until no label changes; the
-    final label is the smallest name of the component.
+    all pairs), which leaves one small edge list over table names.  Its
+    connected components are named after their smallest table.
     """
     name = F.rtrim("perm_table_name")
     pairs = (
@@ -75,29 +76,10 @@ def table_coaccess_components(scan_steps: DataFrame, max_rounds: int = MAX_ROUND
     )
     centers = pairs.groupBy("query").agg(F.min("name").alias("center"))
     edges = pairs.join(centers, "query").select("name", "center").where(F.col("name") != F.col("center")).distinct()
-    links = materialize(
-        edges.select(F.col("name").alias("src"), F.col("center").alias("dst"))
-        .unionByName(edges.select(F.col("center").alias("src"), F.col("name").alias("dst")))
-        .distinct()
+    joined = connected_components(edges.select(F.col("name").alias("a"), F.col("center").alias("b")))
+    labels = pairs.select("name").distinct().join(joined.withColumnRenamed("node", "name"), "name", "left").select(
+        "name", F.coalesce("component", "name").alias("label")
     )
-    labels = materialize(pairs.select("name").distinct().withColumn("label", F.col("name")))
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("name", "src"), "src").groupBy(
-            F.col("dst").alias("name")
-        ).agg(F.min("label").alias("offer"))
-        step = labels.join(offered, "name", "left").select(
-            "name", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        jumped = step.join(
-            step.select(F.col("name").alias("label"), F.col("label").alias("label2")), "label", "left"
-        ).select("name", F.least("label", F.coalesce("label2", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "name").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         F.col("name").alias("table_name"), F.col("label").alias("component"), "component_size"
