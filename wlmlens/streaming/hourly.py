@@ -29,7 +29,8 @@ from wlmlens.functions.text import alert_kind, is_spill_step
 from wlmlens.session import path_exists, scratch_path, use_utc
 from wlmlens.sources.telemetry import read_telemetry, read_telemetry_stream
 
-LATENESS = "6 hours"
+#: A watermark drops rows at its very moment, so that it lies just beyond six hours.
+LATENESS = "6 hours 1 second"
 HOUR = "1 hour"
 
 

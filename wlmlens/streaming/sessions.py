@@ -5,56 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wlmlens.plans.ingest import merge_statements
 from wlmlens.session import path_exists, scratch_path, use_utc
 from wlmlens.sources.telemetry import read_telemetry, read_telemetry_stream
-from wlmlens.streaming.hourly import LATENESS, _unique, _watermarked
+from wlmlens.streaming.hourly import LATENESS, _watermarked
 
 QUERY_LOG_COLUMNS = [
     "userid", "query", "label", "xid", "pid", "database", "querytxt", "starttime", "endtime", "aborted",
 ]
-SESSION_GAP = "30 minutes"
-
-
-def dedup_statements(query_log: DataFrame, delay: str = LATENESS) -> DataFrame:
-    """Each statement once; on a stream a key is remembered until the watermark passes it."""
-    return _unique(_watermarked(query_log.select(*QUERY_LOG_COLUMNS), "starttime", delay), ["query"])
+SESSION_GAP_MINUTES = 30
 
 
 def stream_query_log_dedup(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Append each statement once to the Parquet table at ``target``.
+    """Merge each statement once into the Parquet table at ``target``.
 
-    Repeats arriving within the lateness bound are dropped by the stream's
-    state; the file sink's commit log makes a restarted batch write nothing
-    twice.  Returns the written table once the available input is done.
+    Every micro-batch is merged by key, so neither a statement nor its repeats
+    can come too late, and a batch that is run again after a restart changes
+    nothing.  Returns the written table once the available input is done.
     """
     use_utc(spark)
     stream = read_telemetry_stream(spark, source, "query_log", max_files_per_trigger)
+    staging = scratch_path(spark, "dedup")
     query = (
-        dedup_statements(stream).writeStream.outputMode("append").format("parquet")
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target)
+        stream.writeStream.foreachBatch(lambda rows, _: merge_statements(spark, rows, target, staging))
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
     return spark.read.parquet(target).select(*QUERY_LOG_COLUMNS)
 
 
-def user_sessions(query_log: DataFrame, gap: str = SESSION_GAP, delay: str = LATENESS) -> DataFrame:
-    """Per user, sessions of statements split by ``gap`` of idle time between starts.
+def user_sessions(query_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, delay: str = LATENESS) -> DataFrame:
+    """Per user, sessions of statements split by ``gap_minutes`` of idle time between starts.
 
-    A session ends ``gap`` after its last statement's start.  Repeated rows
+    A session ends that long after its last statement's start, and a statement that
+    starts at this very moment opens the next one.  (Session windows merge when one starts as
+    another ends, so their gap is a microsecond shorter.)  Repeated rows
     share their start, so they never move a session boundary; statements are
     counted as a set.  On a stream, session windows are kept in state and
     emitted once the watermark passes their end.
     """
     rows = _watermarked(query_log.select("userid", "query", "starttime"), "starttime", delay)
     return (
-        rows.groupBy("userid", F.session_window("starttime", gap).alias("s"))
+        rows.groupBy("userid", F.session_window("starttime", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("s"))
         .agg(F.size(F.collect_set("query")).cast("long").alias("statements"))
         .select(
             "userid",
             F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
             "statements",
         )
     )
