@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
@@ -34,7 +34,7 @@ STEP_COLUMNS = [
 
 def _write_partitions(df: DataFrame, target: str, partition: str = "start_date") -> None:
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(target)
@@ -65,8 +65,10 @@ def ingest_query_log(
 ) -> DataFrame:
     """Load the statement log into a clean table at ``target``; impossible rows go to ``quarantine``."""
     clean, quarantined = clean_query_log(read_telemetry(spark, source, "query_log"))
-    _write_partitions(clean, target)
-    quarantined.withColumn("start_date", tu.utc_date("starttime")).write.mode("overwrite").parquet(quarantine)
+    staging = scratch_path(spark, "ingest")
+    merge_rows(spark, clean, target, ["query"], staging)
+    bad = drop_repeats(quarantined.withColumn("start_date", tu.utc_date("starttime")), "query_log")
+    merge_rows(spark, bad, quarantine, ["query"], staging)
     return spark.read.parquet(target).select(*CLEAN_QUERY_COLUMNS, "start_date")
 
 
@@ -81,7 +83,8 @@ def clean_scan_steps(scan_steps: DataFrame) -> DataFrame:
 
 def ingest_scan_steps(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Load the scan step log into a clean table at ``target``, partitioned by start date."""
-    _write_partitions(clean_scan_steps(read_telemetry(spark, source, "scan_steps")), target)
+    steps = clean_scan_steps(read_telemetry(spark, source, "scan_steps"))
+    merge_rows(spark, steps, target, ["query", "slice", "segment", "step"], scratch_path(spark, "ingest"))
     return spark.read.parquet(target).select(*STEP_COLUMNS, "start_date", "bad_time")
 
 
@@ -103,6 +106,25 @@ def _record_merged(spark: SparkSession, target: str, batch: str) -> None:
     spark.createDataFrame([(batch,)], "batch string").write.mode("append").json(_merged_log(target))
 
 
+def merge_rows(spark: SparkSession, rows: DataFrame, target: str, keys: list[str], staging_root: str) -> None:
+    """Upsert ``rows`` (with ``start_date``) into the table at ``target`` by ``keys``.
+
+    Only the dates present in ``rows`` are touched: their current rows, less
+    the new keys, plus the new rows, are staged and then replace those dates.
+    """
+    merged = rows
+    if path_exists(spark, target):
+        dates = rows.select("start_date").distinct()
+        current = spark.read.schema(rows.schema).parquet(target).join(dates, "start_date", "left_semi")
+        kept = current.join(rows.select(*keys), keys, "left_anti")
+        merged = kept.select(*rows.columns).unionByName(rows)
+    staging = os.path.join(staging_root, f"stage-{os.urandom(6).hex()}")
+    merged.write.parquet(staging)
+    _write_partitions(spark.read.schema(merged.schema).parquet(staging), target)
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def merge_statements(spark: SparkSession, batch: DataFrame, target: str, staging_root: str) -> None:
     """Upsert ``batch`` into the statement table at ``target``, keyed by ``query``.
 
@@ -114,15 +136,13 @@ def merge_statements(spark: SparkSession, batch: DataFrame, target: str, staging
     rows = drop_repeats(batch.select(*QUERY_LOG_COLUMNS), "query_log").withColumn(
         "start_date", tu.utc_date("starttime")
     )
-    merged = rows
-    if path_exists(spark, target):
-        dates = rows.select("start_date").distinct()
-        current = spark.read.parquet(target).join(dates, "start_date", "left_semi")
-        kept = current.join(rows.select("query"), "query", "left_anti")
-        merged = kept.select(*QUERY_LOG_COLUMNS, "start_date").unionByName(rows)
-    staging = os.path.join(staging_root, f"stage-{os.urandom(6).hex()}")
-    merged.write.parquet(staging)
-    _write_partitions(spark.read.parquet(staging), target)
+    merge_rows(spark, rows, target, ["query"], staging_root)
+
+
+def _on_day(column: str, day: date) -> Column:
+    """Rows of a UTC day, as a range that the Parquet scan can skip by."""
+    start = datetime.combine(day, time(), timezone.utc)
+    return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(start + timedelta(days=1)))
 
 
 def upsert_query_log_batches(
@@ -131,26 +151,30 @@ def upsert_query_log_batches(
     target: str,
     batch_dates: Iterable[date] | None = None,
     rerun_whole: bool = True,
+    run: str | None = None,
 ) -> DataFrame:
     """Merge the statement log into ``target`` day by day, in date order, then once more whole.
 
-    Finished batches are recorded next to the table, so a run that stopped
-    resumes at the first unmerged batch.  Returns the target table.
+    Finished batches are recorded next to the table under the name ``run``, so
+    a run that stopped and is started again by that name resumes at the first
+    unmerged batch.  A run without a name, or with a new one, merges every row:
+    late rows and later end times of dates already loaded too.  Returns the target table.
     """
     staging_root = scratch_path(spark, "upsert")
     day = tu.utc_date("starttime")
     if batch_dates is None:
         batch_dates = [r[0] for r in query_log.select(day.alias("d")).distinct().orderBy("d").collect()]
+    run = run or os.urandom(6).hex()
     done = _read_merged(spark, target)
     for d in sorted(batch_dates):
-        name = d.isoformat()
+        name = f"{run}/{d.isoformat()}"
         if name in done:
             continue
-        merge_statements(spark, query_log.where(day == F.lit(d)), target, staging_root)
+        merge_statements(spark, query_log.where(_on_day("starttime", d)), target, staging_root)
         _record_merged(spark, target, name)
-    if rerun_whole and "whole" not in done:
+    if rerun_whole and f"{run}/whole" not in done:
         merge_statements(spark, query_log, target, staging_root)
-        _record_merged(spark, target, "whole")
+        _record_merged(spark, target, f"{run}/whole")
     return spark.read.parquet(target).select(*QUERY_LOG_COLUMNS)
 
 
