@@ -76,7 +76,11 @@ for _module in (statements, scans, queues, series, hourly):
 def _tables(spark: SparkSession, source: str) -> dict:
     tables = snapshot.source_tables(spark, source, snapshot.LOG_TABLES)
     for t in LIVE_TABLES:
-        if path_exists(spark, f"{source.rstrip('/')}/{t}.parquet"):
+        if source.startswith("catalog:"):
+            present = spark.catalog.tableExists(f"{source.split(':', 1)[1]}.{t}")
+        else:
+            present = path_exists(spark, f"{source.rstrip('/')}/{t}.parquet")
+        if present:
             tables[t] = read_telemetry(spark, source, t)
     return tables
 
@@ -90,6 +94,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--as-of", default=None, help="UTC moment; default: now, cut to the hour")
     p.add_argument("--cadence", default="auto", choices=["auto", "hourly", "daily"])
     p.add_argument("--self-pid", type=int, default=None)
+    p.add_argument("--queues", type=int, nargs="+", help="service classes of the configured queues")
+    p.add_argument("--slices", type=int, help="slices of the cluster")
     p = sub.add_parser("backfill")
     p.add_argument("--source", required=True)
     p.add_argument("--history", required=True)
@@ -117,11 +123,13 @@ def main(argv: list[str] | None = None) -> None:
     spark = use_utc(SparkSession.builder.appName(f"wlmlens-{args.command}").getOrCreate())
     if args.command == "snapshot":
         as_of = tu.utc(args.as_of) if args.as_of else datetime.now(tu.UTC).replace(minute=0, second=0, microsecond=0)
-        rows = snapshot.collect_snapshot(_tables(spark, args.source), as_of, args.cadence, self_pid=args.self_pid)
-        history.append_history(rows, args.history, replace=True)
+        snapshot.snapshot_to_history(
+            spark, _tables(spark, args.source), args.history, as_of, args.cadence, self_pid=args.self_pid,
+            settings=snapshot.cluster_settings(args.queues, args.slices),
+        )
     elif args.command == "backfill":
         rows = snapshot.hourly_history_rows(_tables(spark, args.source), args.start, args.end)
-        history.append_history(rows, args.history, replace=True)
+        history.append_history(rows, args.history, replace=True, metrics=snapshot.BACKFILL_METRICS)
     elif args.command == "ingest":
         ingest.ingest_query_log(spark, args.source, args.statements, args.quarantine)
         ingest.ingest_scan_steps(spark, args.source, args.scan_steps)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.functions.ranking import materialize
+from wlmlens.session import path_exists, stored
 from wlmlens.schemas import HISTORY_SCHEMA, PER_QUEUE_COLUMNS, ZERO_DEFAULT_COLUMNS
 
 ENVELOPE = ["guid", "row_no", "timestamp", "metric"]
@@ -151,15 +152,24 @@ def _utc_clock(col: str) -> Column:
     )
 
 
-def append_history(df: DataFrame, target: str, replace: bool = False) -> None:
+def append_history(
+    df: DataFrame, target: str, replace: bool = False, metrics: Iterable[str] | None = None
+) -> None:
     """Append history rows to the Parquet table at ``target``.
 
-    With ``replace``, the snapshots present in ``df`` overwrite their own
-    partitions (dynamic partition overwrite) and nothing else, so a rerun of
-    a snapshot is idempotent.
+    With ``replace``, the snapshots present in ``df`` take the place of their
+    earlier runs, so a rerun is idempotent.  If ``metrics`` names what the run
+    computed, only those metrics are replaced, also where one has no rows now; the
+    snapshot's other metrics are carried over.
     """
-    # One task per snapshot partition: a snapshot lands as one file, not one per task.
-    writer = df.repartition(*PARTITIONS).write.partitionBy(*PARTITIONS)
+    spark = df.sparkSession
+    if replace and metrics is not None and path_exists(spark, target):
+        same = df.select(*PARTITIONS).distinct()
+        others = spark.read.schema(HISTORY_SCHEMA).parquet(target).where(~F.col("metric").isin(*metrics))
+        carried = others.join(same, list(PARTITIONS), "left_semi").select(*df.columns)
+        df = stored(df.unionByName(carried), "history")  # it reads what it replaces
+    # A small snapshot lands as one file, a large one is split over several tasks.
+    writer = df.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS)
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

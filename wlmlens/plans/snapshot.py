@@ -28,6 +28,18 @@ DAILY_HOUR = 15
 STAMP_THREADS = 4
 
 Tables = Mapping[str, DataFrame]
+#: Arguments of single metrics, by metric name.
+Settings = Mapping[str, Mapping[str, object]]
+
+
+def cluster_settings(queues: Sequence[int] | None = None, slices: int | None = None) -> Settings:
+    """Metric settings of a cluster: its configured queues (service classes) and its number of slices."""
+    found: dict[str, dict[str, object]] = {}
+    if queues is not None:
+        found["queue_wait_by_queue"] = {"configured": tuple(queues)}
+    if slices is not None:
+        found["table_skew"] = {"slices": slices}
+    return found
 
 
 @dataclass(frozen=True)
@@ -84,14 +96,22 @@ def due_metrics(as_of: datetime | str, cadence: str = "auto", daily_hour: int =
     return [m for m in REGISTRY if m.cadence == "hourly" or daily]
 
 
-def run_metric(spec: MetricSpec, tables: Tables, as_of: datetime | str, self_pid: int | None = None) -> DataFrame:
+def run_metric(spec: MetricSpec, tables: Tables, as_of: datetime | str, self_pid: int | None = None,
+               settings: Settings | None = None) -> DataFrame:
     args = [tables[t] for t in spec.tables]
     kwargs = {}
     if spec.takes_as_of:
         kwargs["as_of"] = as_of
     if spec.takes_pid:
         kwargs["self_pid"] = self_pid
-    return spec.compute(*args, **kwargs)
+    return spec.compute(*args, **kwargs, **(settings or {}).get(spec.name, {}))
+
+
+def computed_metrics(
+    tables: Tables, as_of: datetime | str, cadence: str = "auto", daily_hour: int = DAILY_HOUR
+) -> list[MetricSpec]:
+    """The due metrics whose tables are present."""
+    return [m for m in due_metrics(as_of, cadence, daily_hour) if all(t in tables for t in m.tables)]
 
 
 def collect_snapshot(
@@ -101,16 +121,18 @@ def collect_snapshot(
     daily_hour: int = DAILY_HOUR,
     self_pid: int | None = None,
     legacy_text: bool = False,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """History rows of one run: every due metric whose tables are present.
 
     Each result set is normalised (only its own columns), stamped with one
     GUID and timestamp, and all are widened into the history schema.
+    ``settings`` holds the cluster's own values per metric (``cluster_settings``).
     """
-    specs = [m for m in due_metrics(as_of, cadence, daily_hour) if all(t in tables for t in m.tables)]
+    specs = computed_metrics(tables, as_of, cadence, daily_hour)
 
     def stamped(spec: MetricSpec) -> DataFrame:
-        result = history.normalise_values(run_metric(spec, tables, as_of, self_pid), legacy_text)
+        result = history.normalise_values(run_metric(spec, tables, as_of, self_pid, settings), legacy_text)
         return history.stamp_results(result, spec.name, as_of, spec.order(), spec.one_row)
 
     # Numbering stores each multi-row result set once; those Spark jobs are
@@ -138,14 +160,16 @@ def snapshot_to_history(
     cadence: str = "auto",
     replace: bool = True,
     self_pid: int | None = None,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """Run a snapshot, write it to the history table at ``target`` and read it back.
 
-    ``replace`` overwrites only this snapshot's partition, so a rerun of the
-    same ``as_of`` leaves no duplicate rows.
+    ``replace`` overwrites what earlier runs of this snapshot stored for the
+    metrics computed now, so a rerun of the same ``as_of`` leaves no duplicate rows.
     """
-    rows = collect_snapshot(tables, as_of, cadence, self_pid=self_pid)
-    history.append_history(rows, target, replace=replace)
+    rows = collect_snapshot(tables, as_of, cadence, self_pid=self_pid, settings=settings)
+    names = [m.name for m in computed_metrics(tables, as_of, cadence)]
+    history.append_history(rows, target, replace=replace, metrics=names)
     stamp = tu.utc(as_of).replace(microsecond=0)
     return history.read_history(spark, target, start=stamp, end=stamp + timedelta(seconds=1))
 
@@ -167,6 +191,9 @@ BACKFILL = [
 ]
 
 
+BACKFILL_METRICS = [name.removesuffix("_replay") for name, _ in BACKFILL]
+
+
 def hourly_history_rows(
     tables: Tables,
     start: datetime | str = tu.DEFAULT_SERIES_START,
@@ -214,7 +241,7 @@ def hourly_history_backfill_job(
     use_utc(spark)
     tables = source_tables(spark, source, LOG_TABLES)
     target = target or scratch_path(spark, "history")
-    history.append_history(hourly_history_rows(tables, start, end), target, replace=True)
+    history.append_history(hourly_history_rows(tables, start, end), target, replace=True, metrics=BACKFILL_METRICS)
     return history.read_history(spark, target, start=start, end=tu.utc(end) + timedelta(hours=1))
 
 
