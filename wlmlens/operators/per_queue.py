@@ -146,16 +146,6 @@ WHERE queue_start_time >= TIMESTAMPTZ '2026-11-14 14:00:00+00' AND total_queue_t
 GROUP BY cls
 """
 
-SPILLS_BY_QUEUE_SQL = """
-SELECT w.service_class AS wlm_queue_id,
-       count(DISTINCT r.query) AS lashour_wlm_queries_spilled_to_disk_count
-FROM step_report r JOIN queue_log w ON r.query = w.query
-WHERE r.is_diskbased = 't' AND (r.label LIKE 'hash%' OR r.label LIKE 'sort%' OR r.label LIKE 'aggr%')
-  AND r.userid > 1 AND r.start_time >= TIMESTAMPTZ '2026-11-14 14:00:00+00'
-  AND r.start_time < TIMESTAMPTZ '2026-11-14 15:00:00+00'
-GROUP BY w.service_class
-"""
-
 RUNTIME_BY_QUEUE_SQL = """
 WITH w AS (
   SELECT service_class, epoch_us(exec_end_time) // 1000 - epoch_us(queue_start_time) // 1000 AS d

@@ -61,7 +61,11 @@ def telemetry_quality_report(query_log: DataFrame, queue_log: DataFrame, scan_st
         F.when(F.col("check") == "distinct_rows", F.lit("repeated_rows")).otherwise(F.col("check")).alias("check"),
         F.when(F.col("check") == "distinct_rows", rows - F.col("n")).otherwise(F.col("n")).alias("n"),
         rows.alias("rows"),
-    ).select("source", "check", "n", (F.col("n") / F.col("rows")).alias("share"))
+    ).select(
+        "source", "check", "n",
+        # an empty log has no shares, but for that of its rows
+        F.when(F.col("check") == "rows", 1.0).otherwise(F.try_divide("n", "rows")).alias("share"),
+    )
 
 telemetry_quality_report_job = table_job(telemetry_quality_report, "query_log", "queue_log", "scan_steps")
 

@@ -78,7 +78,7 @@ def exact_runtime_percentiles_daily(queue_log: DataFrame, qs=PERCENTILES) -> Dat
         *[F.ceil(F.col("n") * F.lit(str(q)).cast("decimal(10,6)")).alias(f"t{i}") for i, q in enumerate(qs)],
     )
     hits = ranked.join(targets, group).where(
-        F.col("rank").isin(F.col("t0"), F.col("t1"), F.col("t2"))
+        F.col("rank").isin(*[F.col(f"t{i}") for i in range(len(qs))])
     )
     picks = hits.groupBy(*group, "n").agg(
         *[F.max(F.when(F.col("rank") == F.col(f"t{i}"), F.col("x"))).alias(_pname(q)) for i, q in enumerate(qs)]
