@@ -285,7 +285,11 @@ def fit_trees(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Trees | None
                         features[:, NAMED] = 0
                     yield pd.DataFrame({"features": list(features), "label": labels.astype(float)})
 
-    some = pages.where("html is not null and html ilike '%<article%' or html ilike '%<main%'").limit(max_pages)
+    # take() stops at the first partitions that hold enough, where limit() would scan them all
+    found = pages.where("html ilike '%<article%' or html ilike '%<main%'").select(F.col("html").cast("string")).take(max_pages)
+    if not found:
+        return None
+    some = pages.sparkSession.createDataFrame(found, "html string")
     nodes = (
         some.select(F.xxhash64("html").alias("page"), "html")
         .mapInPandas(examples, "features array<double>, label double")
