@@ -87,7 +87,7 @@ def join_similar(
     documents: DataFrame,
     similarity: float = 0.8,
     size: int = 5,
-    recall: float = 0.999,
+    recall: float = 0.9999,
     rows: int = 6,
     block: int = 128,
 ) -> DataFrame:
