@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wlmlens.llm.rows import read_table
+from wlmlens.session import stored
 
 #: White space as the tokenizers' patterns see it (Unicode property White_Space).
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -137,7 +138,8 @@ def token_length_table(documents: DataFrame, tokenizer: str, text: str = "text")
             yield pd.DataFrame({"n_tokens": counts.index, "n": counts.to_numpy()})
 
     found = documents.select(F.col(text).cast("string").alias("text")).mapInPandas(lengths, "n_tokens long, n long")
-    histogram = found.groupBy("n_tokens").agg(F.sum("n").alias("n_documents")).withColumns(
+    # stored, as it is read twice and the documents should be encoded once
+    histogram = stored(found.groupBy("n_tokens").agg(F.sum("n").alias("n_documents")), "lengths").withColumns(
         {"tokens": F.col("n_tokens") * F.col("n_documents"), "block": F.floor(F.sqrt("n_tokens"))}
     )
     sums = [F.sum("n_documents").alias("d"), F.sum("tokens").alias("t")]
