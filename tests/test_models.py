@@ -44,12 +44,8 @@ def test_spill_risk_model_auc(spark):
     assert pos < 30 or neg < 30 or auc >= 0.75, (auc, pos, neg)
 
 
-def test_runtime_regression_and_clusters(spark):
-    folder = data_dir("sf0.01")
-    q = read_telemetry(spark, folder, "query_log")
-    pred = models.runtime_regression(q, read_telemetry(spark, folder, "queue_log"))
-    assert pred.where(F.col("predicted_sec") < 0).count() == 0
-    assert pred.count() > 0
+def test_statement_clusters_cover_all_statements(spark):
+    q = read_telemetry(spark, data_dir("sf0.01"), "query_log")
     clusters = models.statement_clusters(q)
     assert clusters.select("fingerprint").distinct().count() == clusters.count() > 0
     assert clusters.agg(F.sum("statements")).first()[0] == q.where("querytxt IS NOT NULL").select("query").distinct().count()

@@ -22,9 +22,9 @@ from pyspark.sql import SparkSession
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.operators import (
-    current, graphs, lasthour, models, per_queue, quality, queues, reports, scans, statements,
+    current, graphs, lasthour, models, per_queue, profiles, quality, queues, reports, scans, statements,
 )
-from wlmlens.plans import history, ingest, series, snapshot
+from wlmlens.plans import dashboard, history, ingest, series, snapshot
 from wlmlens.session import path_exists, use_utc
 from wlmlens.sources.telemetry import read_telemetry
 from wlmlens.streaming import hourly, sessions
@@ -52,6 +52,11 @@ QUERIES = {
     "telemetry_quality_report": quality.telemetry_quality_report_job,
     "plan_tree_depth": graphs.plan_tree_depth_job,
     "table_coaccess_components": graphs.table_coaccess_components_job,
+    "statement_profiles": profiles.statement_profiles_job,
+    "table_lineage": profiles.table_lineage_job,
+    "table_tuning_report": profiles.table_tuning_report_job,
+    "queue_slots_whatif": profiles.queue_slots_whatif_job,
+    "history_dashboard_hourly": dashboard.history_dashboard_hourly_job,
     "abort_risk_model": models.abort_risk_model_job,
     "spill_risk_model": models.spill_risk_model_job,
     "runtime_regression": models.runtime_regression_job,

@@ -16,9 +16,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, IDF, Normalizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,8 @@ from wlmlens.sources.telemetry import table_job
 
 DEFAULT_CUT = datetime(2026, 11, 12, 0, 0, 0, tzinfo=tu.UTC)
 TEXT_FEATURES = 1 << 12
+LABEL_FEATURES = 1 << 10
+RUNTIME_FEATURES = 1 << 16
 
 
 def _tokens(text: F.Column) -> F.Column:
@@ -74,10 +76,11 @@ def statement_features(query_log: DataFrame, queue_log: DataFrame) -> DataFrame:
 def _statement_stages() -> list:
     cats = ["user_cat", "label_cat", "db_cat", "queue_cat"]
     return [
-        *_categorical(cats),
+        # hashed, as users and labels are free text without a bound on their number
+        FeatureHasher(inputCols=cats, outputCol="cats", numFeatures=LABEL_FEATURES),
         HashingTF(inputCol="tokens", outputCol="text_tf", numFeatures=TEXT_FEATURES, binary=True),
         VectorAssembler(
-            inputCols=[f"{c}_oh" for c in cats] + ["text_tf", "wait_log", "text_len_log", "start_hour", "no_text"],
+            inputCols=["cats", "text_tf", "wait_log", "text_len_log", "start_hour", "no_text"],
             outputCol="features",
         ),
     ]
@@ -104,27 +107,34 @@ def abort_risk_model(query_log: DataFrame, queue_log: DataFrame, cut: datetime =
     )
 
 
-def runtime_regression(query_log: DataFrame, queue_log: DataFrame, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Predicted run seconds of finished statements starting at or after ``cut``.
+def runtime_regression(run_archive: DataFrame, cut: datetime = DEFAULT_CUT) -> DataFrame:
+    """Predicted run seconds of finished statements that enter their queue at or after ``cut``.
 
-    A gradient-boosted regression on ``log1p(run seconds)`` with absolute
-    loss (it aims at the median and is not pulled by the long tail), from
-    text shape, user, label, database, queue and wait, trained on earlier
-    statements.
+    A linear model of ``log1p(run seconds)`` on statement shape, user and queue, learned from
+    earlier statements: each of them scales the run time by a factor of its own.
     """
-    data = (
-        statement_features(query_log, queue_log)
-        .where(F.col("endtime").isNotNull() & (F.col("endtime") >= F.col("starttime")))
-        .withColumn("run_sec", tu.exact_seconds("starttime", "endtime"))
-        .withColumn("y", F.log1p("run_sec"))
+    runs = drop_repeats(
+        run_archive.where("run_time >= 0").select(
+            "query", "userid", "service_class", "querytxt", "queue_start_time", "run_time"
+        ),
+        "run_archive",
+    )
+    data = runs.select(
+        "query",
+        "queue_start_time",
+        (F.col("run_time") / 1e6).alias("run_sec"),
+        F.log1p(F.col("run_time") / 1e6).alias("y"),
+        F.coalesce(fingerprint(F.col("querytxt")), F.lit("?")).alias("shape"),
+        F.coalesce(F.col("userid").cast("string"), F.lit("?")).alias("user_cat"),
+        F.coalesce(F.col("service_class").cast("string"), F.lit("?")).alias("queue_cat"),
     )
     at = tu.ts_lit(cut)
-    model = Pipeline(
-        stages=_statement_stages()
-        + [GBTRegressor(featuresCol="features", labelCol="y", maxIter=30, maxDepth=5, lossType="absolute")]
-    ).fit(data.where(F.col("starttime") < at))
-    return model.transform(data.where(F.col("starttime") >= at)).select(
-        "query", "run_sec", F.expm1("prediction").alias("predicted_sec")
+    hashed = FeatureHasher(inputCols=["shape", "user_cat", "queue_cat"], outputCol="features", numFeatures=RUNTIME_FEATURES)
+    model = Pipeline(stages=[hashed, LinearRegression(labelCol="y", regParam=0.001, solver="l-bfgs")]).fit(
+        data.where(F.col("queue_start_time") < at)
+    )
+    return model.transform(data.where(F.col("queue_start_time") >= at)).select(
+        "query", "run_sec", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_sec")
     )
 
 
@@ -185,6 +195,6 @@ def statement_clusters(query_log: DataFrame, k: int = 12, seed: int = 7) -> Data
 
 
 abort_risk_model_job = table_job(abort_risk_model, "query_log", "queue_log")
-runtime_regression_job = table_job(runtime_regression, "query_log", "queue_log")
+runtime_regression_job = table_job(runtime_regression, "run_archive")
 spill_risk_model_job = table_job(spill_risk_model, "step_report")
 statement_clusters_job = table_job(statement_clusters, "query_log")

@@ -83,6 +83,18 @@ TELEMETRY_SCHEMAS: dict[str, T.StructType] = {
         "table_name string, xid bigint, sort_partitions bigint, merge_increments bigint, "
         "elapsed_time bigint, row_delta bigint, sortedrow_delta bigint, block_delta int"
     ),
+    "run_archive": _schema(
+        "query bigint, userid int, service_class int, queue_start_time timestamp, querytxt string, run_time bigint"
+    ),
+    # What the dashboard reads of stored hourly results; each row fills the columns of its result set.
+    "metric_history": _schema(
+        "id bigint, guid string, timestamp timestamp, batch int, current_queries_running int, "
+        "current_transaction_count int, current_ungranted_locks_on_resources int, "
+        "current_is_vacuum_in_process int, lasthour_maxqueryexecutiontime_sec double, "
+        "lasthour_avgqueryexecutiontime_sec double, lasthour_wlm_queuetime double, "
+        "lasthour_internal_broadcasting int, lasthour_perf_alert_count int, "
+        "lasthour_queries_spilled_to_disk_count int, wlm_queue_id int, lasthour_wlm_query_count int"
+    ),
     # Live state views of the warehouse; they have no log files of their own.
     "active_queries": _schema("userid int, query bigint, status string"),
     "transactions": _schema(
@@ -101,6 +113,7 @@ ALIKE_KEYS: dict[str, list[str]] = {
     "step_report": ["query", "slice", "segment", "step"],
     "plan_nodes": ["query", "nodeid"],
     "plan_steps": ["query", "nodeid"],
+    "run_archive": ["query"],
 }
 
 # The configured workload queues of the cluster (service classes 1 to 13).
