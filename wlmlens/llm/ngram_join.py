@@ -100,8 +100,7 @@ def join_similar(
     reachable by links; ``kept``, true for one document per class.
 
     NULL and blank texts have no n-grams and link with nothing.  Rows that repeat a
-    doc_id count as one document each and share its class; only one exact copy
-    of a row is kept where the id is its class id.  Rows without doc_id link
+    doc_id count as one document each and share its class.  Rows without doc_id link
     with nothing and are kept.  An empty table gives no rows.
     """
     bands = bands_for(similarity, recall, rows)
@@ -188,9 +187,16 @@ def join_similar(
 
 
 def drop_similar(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``documents`` with one document of each class of similar ones; columns as before."""
-    gone = join_similar(documents, similarity).where("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` with one document of each class of similar ones; columns as before.
+
+    Of rows that repeat both doc_id and text, one stays.
+    """
+    found = join_similar(documents, similarity)
+    gone = found.where("not kept").select("doc_id").distinct()
+    left = documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").union(once.select(*left.columns))
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:

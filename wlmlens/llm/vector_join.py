@@ -27,6 +27,9 @@ DIMENSIONS = 6
 #: Vectors that the principal dimensions are computed from; any choice gives the same links.
 BASIS_VECTORS = 10_000
 LEAF = 256
+#: Interval numbers hold a partition (from bit 32) and a place in it; shifted by these, they number
+#: ever longer runs of intervals, of 32 shorter ones each.
+RUNS = (0, 5, 10, 15, 32, 37, 42, 47)
 
 
 def unit(vector: np.ndarray | None) -> np.ndarray | None:
@@ -74,6 +77,42 @@ def join_intervals(vectors: np.ndarray, points: np.ndarray, a: tuple, b: tuple,
         todo += [(p, q) for p in parts_a for q in parts_b if a != b or p <= q]
 
 
+def near_intervals(boxes: DataFrame, eps: float, roots: int = 64) -> DataFrame:
+    """Pairs ``low <= high`` of a label's intervals whose bounding boxes lie within ``eps``.
+
+    ``boxes`` has label, size, interval and the corners ``lo0``, ``hi0``, ... of each interval.
+    Runs of neighbouring intervals are joined first, from at most about ``roots`` runs per label,
+    and only near runs are opened, so distant parts of a large label never meet.
+    """
+    corners = [f"{n}{k}" for k in range(DIMENSIONS) for n in ("lo", "hi")]
+    level = lambda shift: F.shiftright("interval", shift)
+    counts = boxes.groupBy("label", "size").agg(*[F.approx_count_distinct(level(s)).alias(f"n{s}") for s in RUNS])
+    most = counts.agg(*[F.max(c) for c in counts.columns[2:]]).first()
+    top = next((k for k, n in enumerate(most) if (n or 0) <= roots), len(RUNS) - 1)
+
+    def side(name: str, depth: int) -> DataFrame:
+        """Boxes of the runs at a depth, with the run above them; columns end in ``name``."""
+        runs = boxes.withColumn("run", level(RUNS[depth])).groupBy("label", "size", "run").agg(
+            *[(F.min if c.startswith("lo") else F.max)(c).alias(c + name) for c in corners]
+        )
+        above = F.lit(0) if depth == top else F.shiftright("run", RUNS[depth + 1] - RUNS[depth])
+        return runs.withColumn("above" + name, above).withColumnRenamed("run", "run" + name)
+
+    gaps = [F.greatest(F.lit(0.0), F.col(f"lo{k}_a") - F.col(f"hi{k}_b"), F.col(f"lo{k}_b") - F.col(f"hi{k}_a")) for k in range(DIMENSIONS)]
+    near = sum((g * g for g in gaps), F.lit(0.0)) <= eps * eps * (1 + 1e-9)
+    pairs = None
+    for depth in range(top, -1, -1):
+        a, b = side("_a", depth), side("_b", depth)
+        if pairs is None:
+            met = a.join(b, ["label", "size"])
+        else:
+            met = pairs.join(a, ["label", "size", "above_a"]).join(b, ["label", "size", "above_b"])
+        pairs = met.where("run_a <= run_b").where(near).select(
+            "label", "size", F.col("run_a").alias("above_a"), F.col("run_b").alias("above_b")
+        )
+    return pairs.select(F.col("above_a").alias("low"), F.col("above_b").alias("high"))
+
+
 def join_vectors(embeddings: DataFrame, cosine: float = 0.98, interval: int = 1024) -> DataFrame:
     """Per vector (vec_id, embedding, label): its links and the group it belongs to.
 
@@ -140,14 +179,8 @@ def join_vectors(embeddings: DataFrame, cosine: float = 0.98, interval: int = 10
         .mapInPandas(cut, "label string, vector binary, own long, copies long, point array<double>, size int, interval long"),
         "intervals",
     )
-    box = [f(F.col("point")[k]).alias(f"{n}{k}") for k in range(DIMENSIONS) for n, f in (("lo", F.min), ("hi", F.max))]
-    boxes = intervals.groupBy("label", "size", "interval").agg(*box)
-    a, b = boxes.alias("a"), boxes.alias("b")
-    gaps = [F.greatest(F.lit(0.0), F.col(f"a.lo{k}") - F.col(f"b.hi{k}"), F.col(f"b.lo{k}") - F.col(f"a.hi{k}")) for k in range(DIMENSIONS)]
-    near = a.join(b, ["label", "size"]).where("a.interval <= b.interval").where(
-        sum((g * g for g in gaps), F.lit(0.0)) <= eps * eps * (1 + 1e-9)
-    )
-    pairs = near.select(F.col("a.interval").alias("low"), F.col("b.interval").alias("high"))
+    corners = [f(F.col("point")[k]).alias(f"{n}{k}") for k in range(DIMENSIONS) for n, f in (("lo", F.min), ("hi", F.max))]
+    pairs = near_intervals(stored(intervals.groupBy("label", "size", "interval").agg(*corners), "boxes"), eps)
     sides = pairs.select("low", "high", F.col("low").alias("interval")).union(
         pairs.where("low < high").select("low", "high", F.col("high").alias("interval"))
     )
