@@ -23,21 +23,6 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split() if text else []
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bounded number of words."""
-
-    LIMIT = 1_000_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_HASHES = WordHashes()
-
-
 def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word ``size``-grams of a text.
 
@@ -47,7 +32,7 @@ def shingle_hashes(text: str | None, size: int = 5) -> np.ndarray:
     words = split_words(text.lower()) if text else []
     if not words:
         return np.empty(0, np.uint64)
-    h = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
+    h = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     n = max(1, len(h) - size + 1)
     out = np.full(n, len(words) if len(words) < size else size, np.uint64)
     for k in range(min(size, len(h))):

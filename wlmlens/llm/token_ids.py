@@ -50,7 +50,7 @@ class WordIds(dict):
     its words move to ``older``, whose former words are dropped.
     """
 
-    LIMIT = 800_000
+    LIMIT = 500_000
 
     def __init__(self, tokenizer, lower: bool):
         super().__init__()
