@@ -133,3 +133,33 @@ def test_compaction_keeps_rows_and_leaves_one_file_per_snapshot(spark):
     assert _rows(history.read_history(spark, target, end=AS_OF + timedelta(minutes=1))) == before
     for part in glob.glob(os.path.join(target, "snapshot_date=*", "snapshot_time=*")):
         assert len(glob.glob(os.path.join(part, "*.parquet"))) == 1
+
+
+def test_compaction_goes_on_from_a_complete_copy(spark, tmp_path):
+    path, staging = str(tmp_path / "table"), str(tmp_path / "staging")
+    rows = spark.createDataFrame([(k, k % 3) for k in range(60)], "id int, day int")
+    rows.repartition(4).write.partitionBy("day").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path).where("day < 2")
+    table.write.parquet(staging)  # the earlier run stopped here, after it had removed a day
+    rows.where("id = 0").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+    history.compact_partitions(table, path, ["day"], staging)
+    after = spark.read.schema(rows.schema).parquet(path)
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, rows.collect()))
+    files = [len(list((tmp_path / "table" / f"day={d}").glob("*.parquet"))) for d in range(3)]
+    assert files[:2] == [1, 1] and files[2] > 1
+
+
+def test_older_table_gets_queue_columns_in_place(spark, tmp_path):
+    old = tmp_path / "old"
+    spark.sql("select 'a' as guid, 1 as row_no").write.parquet(str(old))
+    before = {f.name: f.stat().st_mtime_ns for f in old.iterdir()}
+    spark.sql(f"create table older_history using parquet location '{old}'")
+    try:
+        for _ in range(2):  # a second call changes nothing
+            history.add_queue_columns(spark, "older_history")
+        row = spark.table("older_history").first()
+    finally:
+        spark.sql("drop table older_history")
+    assert (row.guid, row.wlm_queue_id, row.lasthour_wlm_query_count) == ("a", None, None)
+    assert row.lasthour_wlm_total_queuetime_by_queue == 0 and row.lashour_wlm_queries_spilled_to_disk_count == 0
+    assert {f.name: f.stat().st_mtime_ns for f in old.iterdir()} == before

@@ -191,20 +191,46 @@ def append_history_jdbc(
     df.write.mode("append").jdbc(url, table, properties=props)
 
 
+def compact_partitions(df: DataFrame, path: str, keys: Sequence[str], staging: str) -> None:
+    """Rewrite the partitions that ``df``, a selection of whole partitions of ``path``, covers as one file each.
+
+    The rows are first copied to ``staging``, so the rewrite never reads the files it
+    replaces; then dynamic partition overwrite swaps only those partitions.  After a stop,
+    a rerun with the same ``staging`` goes on from a complete copy, so no row is lost
+    or repeated.  Each other compaction needs a ``staging`` of its own.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, f"{staging.rstrip('/')}/_SUCCESS"):
+        df.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    staged.repartition(*keys).write.partitionBy(*keys).mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).parquet(path)
+
+
 def compact_history(spark: SparkSession, path: str, first_day, last_day, staging: str) -> int:
-    """Rewrite the snapshot partitions of ``[first_day, last_day]`` as one file each.
+    """Rewrite the snapshots of ``[first_day, last_day]`` as one file each (see ``compact_partitions``).
 
-    Many appends and replaces leave several small files per snapshot.  The
-    days' rows are first copied to ``staging`` (so the rewrite never reads
-    the files it replaces), then written back with dynamic partition
-    overwrite, which swaps only those partitions.  Rows and keys are
-    unchanged; a rerun is harmless.  Returns the number of rows rewritten.
+    Returns the number of rows rewritten.
     """
     days = (F.col("snapshot_date") >= F.lit(first_day)) & (F.col("snapshot_date") <= F.lit(last_day))
-    spark.read.schema(HISTORY_SCHEMA).parquet(path).where(days).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(HISTORY_SCHEMA).parquet(staging)
-    append_history(staged, path, replace=True)
-    return staged.count()
+    compact_partitions(spark.read.schema(HISTORY_SCHEMA).parquet(path).where(days), path, PARTITIONS, staging)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(staging).count()
+
+
+def add_queue_columns(spark: SparkSession, table: str) -> None:
+    """Add the missing per-queue columns to an older history table of the catalog, in place.
+
+    No data file changes: older rows read as NULL, or 0 for the two columns with that default.
+    """
+    present = spark.table(table).columns
+    missing = [
+        f"{c} {_TYPES[c].simpleString()}" + (" DEFAULT 0" if c in ZERO_DEFAULT_COLUMNS else "")
+        for c in PER_QUEUE_COLUMNS
+        if c not in present
+    ]
+    if missing:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(missing)})")
 
 
 def upgrade_history(df: DataFrame) -> DataFrame:

@@ -174,6 +174,27 @@ def snapshot_to_history(
     return history.read_history(spark, target, start=stamp, end=stamp + timedelta(seconds=1))
 
 
+def append_scheduled_run(
+    spark: SparkSession,
+    database: str,
+    history_table: str,
+    as_of: datetime | str,
+    queues: Sequence[int],
+    slices: int,
+) -> DataFrame:
+    """The daily run of a cluster with its own queues and slices, appended to a history table of the catalog.
+
+    The logs are read by name from ``database``.  An older history first gets the per-queue
+    columns.  Returns the run's rows as read back.
+    """
+    tables = source_tables(spark, f"catalog:{database}", LOG_TABLES)
+    rows = collect_snapshot(tables, as_of, cadence="daily", settings=cluster_settings(queues, slices))
+    history.add_queue_columns(spark, history_table)
+    stored_as = spark.table(history_table).columns
+    rows.select(*stored_as).write.insertInto(history_table)
+    return spark.table(history_table).where(F.col("timestamp") == tu.ts_lit(tu.utc(as_of).replace(microsecond=0)))
+
+
 # Hourly backfill into history ------------------------------------------------
 
 # Series that replay a point metric, with the history columns their values go to.
