@@ -22,9 +22,8 @@ from wlmlens.llm.rows import read_table
 from wlmlens.session import stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Bounds of what the model is fitted on and holds.
+#: Bound of what the model is fitted on and holds.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_000
 NEIGHBOURS = 15
 
 
@@ -91,7 +90,7 @@ class NeighbourIndex:
 
 @dataclass
 class Model:
-    """Everything that scoring needs; its size is bounded by the constants above."""
+    """Everything that scoring needs; its size is bounded by that of the examples."""
 
     index: NeighbourIndex
     toxic: np.ndarray
@@ -137,9 +136,12 @@ def choose_terms(examples: DataFrame) -> list[str]:
     """Words whose share among toxic examples departs from the others by 6.5 standard errors.
 
     The bound is high because there are very many words: at four, hundreds pass by chance.
+    Equal texts count once, with the label that most of them have, so that copies of one text
+    are no evidence for its words.
 
-    ``examples`` has ``words`` (distinct, per example) and ``toxic``.
+    ``examples`` has ``text_id`` (equal for equal texts), ``words`` (distinct, per example) and ``toxic``.
     """
+    examples = examples.groupBy("text_id", "words").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
     total = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, ones = total
     if not ones or ones == n:
@@ -152,7 +154,7 @@ def choose_terms(examples: DataFrame) -> list[str]:
         F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("ones")
     )
     chosen = words.where((F.col("n") >= 3) & (F.col("n") < n)).withColumn("apart", F.abs(apart)).where("apart >= 6.5")
-    return [r.word for r in chosen.orderBy(F.desc("apart"), "word").limit(MAX_TERMS).collect()]
+    return sorted(r.word for r in chosen.select("word").collect())
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -176,10 +178,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["doc_id", "toxic"]].assign(words=[sorted(set(terms_of(t))) for t in batch["text"]])
+            yield batch[["text_id", "toxic"]].assign(words=[sorted(set(terms_of(t))) for t in batch["text"]])
 
-    labelled = texts.join(F.broadcast(chosen), "doc_id")  # max_examples rows at most
-    examples = stored(labelled.mapInPandas(words, "doc_id long, toxic int, words array<string>"), "examples")
+    labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("text_id", F.md5("text"))  # max_examples rows at most
+    examples = stored(labelled.mapInPandas(words, "text_id string, toxic int, words array<string>"), "examples")
     vocabulary = choose_terms(examples)
     number = {w: k for k, w in enumerate(vocabulary)}
 
