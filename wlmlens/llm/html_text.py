@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wlmlens.llm.rows import read_table
+from wlmlens.session import discard, stored
 
 #: Pages that the trees are fitted on, at most.
 TRAINING_PAGES = 400
@@ -53,6 +54,8 @@ CONTENT_TOKENS = frozenset("article body content entry main post story text".spl
 
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 _UNFINISHED = re.compile(r"<(?:[a-zA-Z/!?][^>]*)?$")
+#: The host of a URL in lower case, with or without scheme and user.
+_HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/:?#]+)"
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
@@ -271,6 +274,27 @@ def chosen_text(nodes: list[Node], content: np.ndarray) -> str:
     return " ".join("".join(pieces).split())
 
 
+def training_pages(pages: DataFrame, max_pages: int) -> list[str]:
+    """At most ``max_pages`` different pages that have semantic elements, spread over the hosts.
+
+    Hosts and pages are chosen by hashes among all rows, so the choice doesn't depend on how the
+    table is stored.  A page's turn is its hash, as a share of all hashes, times the pages
+    of its host: about the n-th page of each host comes n-th, and no host has to be sorted.
+    """
+    html = F.col("html").cast("string")
+    host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce(F.col("url").cast("string"), F.lit(""))), _HOST, 1))
+    matching = pages.where("html ilike '%<article%' or html ilike '%<main%'")
+    known = stored(matching.groupBy(F.xxhash64(html).alias("page")).agg(F.min(host).alias("host")), "training-pages")
+    hosts = known.groupBy("host").agg(F.count(F.lit(1)).alias("n")).orderBy("host").limit(max_pages)
+    turn = (F.col("page") / F.lit(2.0**64) + 0.5) * F.col("n")
+    chosen = [r.page for r in known.join(F.broadcast(hosts), "host").orderBy(turn, "page").limit(max_pages).collect()]
+    discard(known)
+    if not chosen:
+        return []
+    texts = pages.select(html.alias("html")).where(F.xxhash64("html").isin(chosen)).distinct()
+    return [r.html for r in texts.orderBy(F.xxhash64("html")).collect()]
+
+
 def fit_trees(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Trees | None:
     """Fit on at most ``max_pages`` pages that have semantic elements; None if none has."""
 
@@ -285,11 +309,10 @@ def fit_trees(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> Trees | None
                         features[:, NAMED] = 0
                     yield pd.DataFrame({"features": list(features), "label": labels.astype(float)})
 
-    # take() stops at the first partitions that hold enough, where limit() would scan them all
-    found = pages.where("html ilike '%<article%' or html ilike '%<main%'").select(F.col("html").cast("string")).take(max_pages)
+    found = training_pages(pages, max_pages)
     if not found:
         return None
-    some = pages.sparkSession.createDataFrame(found, "html string")
+    some = pages.sparkSession.createDataFrame([(h,) for h in found], "html string")
     nodes = (
         some.select(F.xxhash64("html").alias("page"), "html")
         .mapInPandas(examples, "features array<double>, label double")
