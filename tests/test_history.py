@@ -46,6 +46,19 @@ def test_append_read_replace_round_trip(spark):
     assert by_guid.count() == by_metric.count() == rows.where("metric = 'table_skew'").count()
 
 
+def test_replace_keeps_older_rows_without_a_metric(spark, tmp_path):
+    tables = snapshot.source_tables(spark, data_dir("odd"), snapshot.LOG_TABLES)
+    rows = snapshot.collect_snapshot(tables, AS_OF, cadence="hourly")
+    older, target = rows.drop("metric", *PER_QUEUE_COLUMNS), str(tmp_path / "new")
+    history.append_history(older, str(tmp_path / "old"))
+    history.upgrade_history_table(spark, str(tmp_path / "old"), target)
+    metrics = [r.metric for r in rows.select("metric").distinct().collect()]
+    for _ in range(2):
+        history.append_history(rows, target, replace=True, metrics=metrics)
+        back = history.read_history(spark, target)
+        assert back.where("metric is null").count() == back.where("metric is not null").count() == rows.count() > 0
+
+
 def test_upgrade_is_idempotent(spark):
     tables = snapshot.source_tables(spark, data_dir("odd"), snapshot.LOG_TABLES)
     old = snapshot.collect_snapshot(tables, AS_OF, cadence="hourly").drop(*PER_QUEUE_COLUMNS)

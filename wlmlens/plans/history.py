@@ -160,12 +160,13 @@ def append_history(
     With ``replace``, the snapshots present in ``df`` take the place of their
     earlier runs, so a rerun is idempotent.  If ``metrics`` names what the run
     computed, only those metrics are replaced, also where one has no rows now; the
-    snapshot's other metrics are carried over.
+    snapshot's other metrics are carried over, and so are older rows without a metric.
     """
     spark = df.sparkSession
     if replace and metrics is not None and path_exists(spark, target):
         same = df.select(*PARTITIONS).distinct()
-        others = spark.read.schema(HISTORY_SCHEMA).parquet(target).where(~F.col("metric").isin(*metrics))
+        other = F.col("metric").isNull() | ~F.col("metric").isin(*metrics)
+        others = spark.read.schema(HISTORY_SCHEMA).parquet(target).where(other)
         carried = others.join(same, list(PARTITIONS), "left_semi").select(*df.columns)
         df = stored(df.unionByName(carried), "history")  # it reads what it replaces
     # A small snapshot lands as one file, a large one is split over several tasks.
