@@ -85,20 +85,21 @@ class WordIds(dict):
 
 
 class TokenEncoder:
-    """Encodes whole texts to the ids of a tokenizer file; special tokens' names are ordinary text."""
+    """Encodes whole texts to the ids that the tokenizers library gives for a tokenizer file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             self._units = _unit_pattern(json.load(f))
         self._tokenizer = tokenizers.Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        # a text that spells out a special token gets that token's id
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._words = WordIds(self._tokenizer, lower=self._units is _DENSE) if self._units else None
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; none for NULL or empty text."""
         if not text:
             return b""
-        if self._words is None:
+        if self._words is None or any(name in text for name in self._special):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return b"".join(map(self._words.__getitem__, self._units.findall(text)))
 
