@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at once; a longer text is one slice of its own.
-SLICE = 1 << 21
+SLICE = 1 << 19
 
 _RNG = np.random.Generator(np.random.PCG64(7))
 #: A random odd weight for each byte value, and the factor between neighbouring places.
@@ -46,7 +46,9 @@ def find_runs(inside: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
 def flat_places(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places of some runs, one run after the other, and where each run begins among them."""
     first = np.cumsum(lengths) - lengths
-    return np.repeat(starts - first, lengths) + np.arange(int(lengths.sum())), first
+    total = int(lengths.sum())
+    small = np.int32 if total + int(starts[-1:].sum()) < 1 << 31 else np.int64
+    return np.repeat((starts - first).astype(small), lengths) + np.arange(total, dtype=small), first
 
 
 def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -56,8 +58,9 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     lengths = ends - starts
     places, first = flat_places(starts, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _FACTOR))
-    within = np.arange(len(places)) - np.repeat(first, lengths)
-    return np.add.reduceat(_WEIGHTS[data[places]] * powers[within], first)
+    values = powers[places - np.repeat(starts.astype(places.dtype), lengths)]
+    values *= _WEIGHTS[data[places]]
+    return np.add.reduceat(values, first)
 
 
 def run_texts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
