@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from wlmlens.llm.rows import read_table
 from wlmlens.llm.token_ids import encoder, tokenizer_file
 from wlmlens.session import stored
 
-PIECE = "struct<doc_id:bigint,start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint,offset:bigint>"
+PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "offset"]
+#: Documents, and windows, that a task hands on at once.
+ROWS = 500
 
 
 def tail_windows(total: int, capacity: int) -> list[int]:
@@ -51,11 +54,13 @@ def concatenated_sequences(documents: DataFrame, tokenizer: str, capacity: int =
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own, part, at = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [own.encode(t) + end for t in batch["text"]]
-            sizes = np.array([len(i) // 4 for i in ids], np.int64)
-            places = at + np.cumsum(sizes) - sizes
-            at += int(sizes.sum())
-            yield pd.DataFrame({"part": part, "place": places, "doc_id": batch["doc_id"].astype("Int64"), "ids": ids})
+            for lo in range(0, len(batch), ROWS):
+                rows = batch.iloc[lo : lo + ROWS]
+                ids = [own.encode(t) + end for t in rows["text"]]
+                sizes = np.array([len(i) // 4 for i in ids], np.int64)
+                places = at + np.cumsum(sizes) - sizes
+                at += int(sizes.sum())
+                yield pd.DataFrame({"part": part, "place": places, "doc_id": rows["doc_id"].astype("Int64").array, "ids": ids})
 
     encoded = stored(
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
@@ -76,20 +81,30 @@ def concatenated_sequences(documents: DataFrame, tokenizer: str, capacity: int =
         k = int(np.searchsorted(tail, place, side="right")) - 1
         return full // capacity + k, int(tail[k]), int(tail[k + 1])
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, pieces, begun, at = [], [], 0, -1
+    columns = ["sequence_id", "offset", "size", "ids", "pieces"]
+    kinds = [pa.int64()] * 3 + [pa.binary(), pa.list_(pa.struct([(name, pa.int64()) for name in PIECE]))]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, pieces, rows, begun, at = [], [], [], 0, -1
         number, first, stop = 0, 0, 0
 
-        def record():
-            return number, begun - first, stop - first, b"".join(held), pieces
+        def close():
+            rows.append((number, begun - first, stop - first, b"".join(held), list(pieces)))
+            held.clear()
+            pieces.clear()
+
+        def handed() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], columns)
+            rows.clear()
+            return out
 
         for batch in batches:
-            rows = []
-            for before, place, doc_id, ids in zip(batch["before"], batch["place"], batch["doc_id"], batch["ids"]):
+            starts = zip(*(batch.column(c).to_pylist() for c in ("before", "place", "doc_id")))
+            for (before, place, doc_id), value in zip(starts, batch.column("ids")):
+                ids = value.as_py()
                 start, n = 0, len(ids) // 4
-                if before + place != at and held:  # what lies between is in another task
-                    rows.append(record())
-                    held, pieces = [], []
+                if held and before + place != at:  # what lies between is in another task
+                    close()
                 at = before + place
                 while start < n:
                     if not held:
@@ -97,19 +112,22 @@ def concatenated_sequences(documents: DataFrame, tokenizer: str, capacity: int =
                         number, first, stop = window(at)
                     length = min(n - start, stop - at)
                     part = ids[4 * start : 4 * (start + length)]
-                    pieces.append((None if pd.isna(doc_id) else int(doc_id), start, length, zlib.crc32(part), n, at - first))
+                    pieces.append(dict(zip(PIECE, (doc_id, start, length, zlib.crc32(part), n, at - first))))
                     held.append(part)
                     start, at = start + length, at + length
                     if at == stop:
-                        rows.append(record())
-                        held, pieces = [], []
-            yield pd.DataFrame(rows, columns=["sequence_id", "offset", "size", "ids", "pieces"])
+                        close()
+                if len(rows) >= ROWS:
+                    yield handed()
         if held:
-            yield pd.DataFrame([record()], columns=["sequence_id", "offset", "size", "ids", "pieces"])
+            close()
+        if rows:
+            yield handed()
 
+    piece = ",".join(f"{name}:bigint" for name in PIECE)
     records = stored(
-        encoded.join(F.broadcast(offsets), "part").select("before", "place", "doc_id", "ids").mapInPandas(
-            cut, f"sequence_id long, offset long, size long, ids binary, pieces array<{PIECE}>"
+        encoded.join(F.broadcast(offsets), "part").select("before", "place", "doc_id", "ids").mapInArrow(
+            cut, f"sequence_id long, offset long, size long, ids binary, pieces array<struct<{piece}>>"
         ),
         "windows",
     )
