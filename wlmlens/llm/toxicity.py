@@ -1,30 +1,33 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-The vocabulary is the words that go with the label in the examples.  Every text becomes a
-sparse TF-IDF vector over it, and the exact nearest examples are found with an inverted index in
-blocks: the largest weight of a term in a block bounds the cosine of all its examples, so most
-blocks are never scored.  Near examples weigh more in the vote, and votes are calibrated on the
-examples themselves, each one scored without its own vote.
+Every text becomes a sparse TF-IDF vector over all words of the examples, and its exact nearest examples are
+found with an inverted index in blocks: the largest weight of a word in a block bounds the cosine of all
+its examples, so that blocks which can't hold a near one are never scored.  Near examples weigh more in the vote, and
+votes are calibrated on the examples themselves, each one scored without its own vote.  Near copies of
+one text are one example.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wlmlens.llm.rows import read_table
-from wlmlens.session import stored
+from wlmlens.llm.byte_runs import flat_places
+from wlmlens.llm.rows import local_roots, read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Bound of what the model is fitted on and holds.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 5_000
 NEIGHBOURS = 15
+#: Share of a vector's squared length that its telling words have, if it has both kinds.
+TELLING = 0.9
 
 
 def terms_of(text: str | None) -> list[str]:
@@ -32,93 +35,192 @@ def terms_of(text: str | None) -> list[str]:
     return LETTERS.findall(text.lower()) if text else []
 
 
+@dataclass
+class Vectors:
+    """Sparse rows: the terms of row k, and their values, lie between ``start[k]`` and ``start[k + 1]``."""
+
+    start: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def count(texts: Sequence[str | None], number: dict[str, int]) -> Vectors:
+        """The numbered words of each text and how often they occur in it."""
+        terms, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for text in texts:
+            words = terms_of(text)
+            found = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
+            term, n = np.unique(found[found >= 0], return_counts=True)
+            terms.append(term)
+            counts.append(n)
+        return Vectors(np.cumsum([len(t) for t in terms]), np.concatenate(terms), np.concatenate(counts))
+
+    @property
+    def rows(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.start) - 1), np.diff(self.start))
+
+    def take(self, rows: np.ndarray) -> Vectors:
+        lengths = np.diff(self.start)[rows]
+        places, _ = flat_places(self.start[rows], lengths)
+        return Vectors(np.r_[0, np.cumsum(lengths)], self.terms[places], self.values[places])
+
+
 class NeighbourIndex:
-    """Exact nearest neighbours by cosine among sparse examples, with block maxima.
+    """Exact nearest neighbours by cosine among sparse examples of length 1, with block maxima.
 
-    ``terms`` and ``weights`` describe each example; vectors have length 1.  Examples that
-    share their strongest term are stored side by side, so a block's maxima are tight.
+    What the commonest terms add to the cosines is one matrix product for many texts.  All other terms have
+    an inverted index, which knows the largest weight of a term in each block of examples: only blocks that can
+    still hold a near example have their postings read.  Examples with the same strongest term are side by side.
     """
 
     BLOCK = 64
-
-    def __init__(self, terms: list[np.ndarray], weights: list[np.ndarray], n_terms: int):
-        strongest = [int(t[np.argmax(w)]) if len(t) else -1 for t, w in zip(terms, weights)]
-        self.order = np.lexsort((np.arange(len(terms)), strongest))
-        place = np.repeat(np.arange(len(terms)), [len(terms[k]) for k in self.order])
-        term = np.concatenate([terms[k] for k in self.order]) if len(terms) else np.empty(0, np.int64)
-        weight = np.concatenate([weights[k] for k in self.order]) if len(terms) else np.empty(0)
-        by_term = np.lexsort((place, term))
-        self.place, self.weight, term = place[by_term], weight[by_term], term[by_term]
-        self.start = np.searchsorted(term, np.arange(n_terms + 1))
+    #: Terms in more than one of so many examples are common.
+    COMMON = 20
+    #: Texts whose common terms are multiplied at once.
+    BATCH = 256
+
+    def __init__(self, examples: Vectors, n_terms: int):
+        n, rows = len(examples.start) - 1, examples.rows
+        by_weight = np.lexsort((-examples.values, rows))
+        strongest = np.full(n, -1)
+        filled = np.diff(examples.start) > 0
+        strongest[filled] = examples.terms[by_weight[examples.start[:-1][filled]]]
+        self.n, self.order = n, np.lexsort((np.arange(n), strongest))
+        self.blocks = np.arange(0, n, self.BLOCK)
+        place = np.empty(n, np.int64)
+        place[self.order] = np.arange(n)
+        common = np.flatnonzero(np.bincount(examples.terms, minlength=n_terms) > n / self.COMMON)
+        self.column = np.full(n_terms, -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[examples.terms]
+        self.dense = np.zeros((len(common), n))
+        self.dense[column[column >= 0], place[rows[column >= 0]]] = examples.values[column >= 0]
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.lexsort((place[rows[rare]], examples.terms[rare]))]
+        self.place, self.weight, term = place[rows[rare]], examples.values[rare], examples.terms[rare]
         # postings of a term in a block are adjacent: remember where each run starts, and its maximum
         run = np.flatnonzero(np.diff(term * (1 << 32) + self.place // self.BLOCK, prepend=-1))
         self.runs, self.run_block = np.r_[run, len(term)], self.place[run] // self.BLOCK
         self.run_most = np.maximum.reduceat(self.weight, run) if len(run) else np.empty(0)
-        self.run_start = np.searchsorted(run, self.start)
-        self.n_blocks = -(-len(terms) // self.BLOCK)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` examples with the highest positive cosine, ties by number, and their cosines."""
-        bound = np.zeros(self.n_blocks)
-        for t, w in zip(terms, weights):
-            runs = slice(self.run_start[t], self.run_start[t + 1])
-            bound[self.run_block[runs]] += w * self.run_most[runs]
-        blocks = np.argsort(-bound, kind="stable")
-        best, cosines, done, step = np.empty(0, np.int64), np.empty(0), 0, 8
-        while done < len(blocks) and bound[blocks[done]] > 0:
-            if len(best) == k and bound[blocks[done]] < cosines[-1] - 1e-12:
-                break
-            chosen = np.sort(blocks[done : done + step])
-            done, step = done + step, 2 * step
-            score = np.zeros(len(chosen) * self.BLOCK)
-            for t, w in zip(terms, weights):
-                first = self.run_start[t]
-                own = self.run_block[first : self.run_start[t + 1]]
-                at = np.searchsorted(own, chosen)
-                hit = np.flatnonzero(at < len(own))
-                hit = hit[own[at[hit]] == chosen[hit]]
-                for h, run in zip(hit, first + at[hit]):
-                    posts = slice(self.runs[run], self.runs[run + 1])
-                    score[h * self.BLOCK + self.place[posts] % self.BLOCK] += w * self.weight[posts]
-            found = np.flatnonzero(score > 0)
-            numbers = self.order[chosen[found // self.BLOCK] * self.BLOCK + found % self.BLOCK]
-            best, cosines = np.r_[best, numbers], np.r_[cosines, score[found]]
-            keep = np.lexsort((best, -np.round(cosines, 12)))[:k]
-            best, cosines = best[keep], cosines[keep]
-        return best, cosines
+        self.run_start = np.searchsorted(term[run], np.arange(n_terms + 1))
+
+    def nearest(self, texts: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` examples with the highest positive cosine, ties by number, and their cosines."""
+        for lo in range(0, len(texts.start) - 1, self.BATCH):
+            part = texts.take(np.arange(lo, min(lo + self.BATCH, len(texts.start) - 1)))
+            column = self.column[part.terms]
+            known = np.zeros((len(part.start) - 1, len(self.dense)))
+            known[part.rows[column >= 0], column[column >= 0]] = part.values[column >= 0]
+            sums = known @ self.dense
+            rare = column < 0
+            at = np.r_[0, np.cumsum(rare)][part.start]
+            terms, weights = part.terms[rare], part.values[rare]
+            for row, score in enumerate(sums):
+                own = slice(at[row], at[row + 1])
+                yield self._nearest(score, terms[own], weights[own], k) if self.n else (np.empty(0, np.int64), np.empty(0))
+
+    def _nearest(self, score: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.run_start[terms + 1] - self.run_start[terms]
+        runs, _ = flat_places(self.run_start[terms], sizes)
+        weight, block = np.repeat(weights, sizes), self.run_block[runs]
+        bound = np.maximum.reduceat(score, self.blocks) + np.bincount(block, weight * self.run_most[runs], len(self.blocks))
+        # the common terms' sums alone are a lower bound of the k-th cosine
+        least = np.partition(score, -k)[-k] if k < self.n else 0.0
+        own = bound[block] >= least - 1e-9
+        first = self.runs[runs[own]]
+        lengths = self.runs[runs[own] + 1] - first
+        posts, _ = flat_places(first, lengths)
+        score = score + np.bincount(self.place[posts], np.repeat(weight[own], lengths) * self.weight[posts], self.n)
+        least = np.partition(score, -k)[-k] if k < self.n else 0.0
+        found = np.flatnonzero((score > 1e-12) & (score >= least - 1e-11))
+        number, cosines = self.order[found], score[found]
+        keep = np.lexsort((number, -np.round(cosines, 12)))[:k]
+        return number[keep], cosines[keep]
+
+
+def same_texts(examples: Vectors, hashes: int = 96, rows: int = 6) -> np.ndarray:
+    """For each example the first one that it is a near copy of, by MinHash bands over the words.
+
+    Word sets with a Jaccard similarity of 0.8 are found with a probability of 0.99.
+    """
+    n, rng = len(examples.start) - 1, np.random.default_rng(5)
+    filled = np.flatnonzero(np.diff(examples.start))
+    if not len(filled):
+        return np.zeros(n, np.int64)
+    code = rng.integers(0, 1 << 63, int(examples.terms.max()) + 1, dtype=np.uint64)[examples.terms]
+    i, j = [], []
+    for _ in range(0, hashes, rows):
+        band = np.zeros(len(filled), np.uint64)
+        for factor in rng.integers(0, 1 << 63, rows, dtype=np.uint64):
+            mixed = (code ^ factor) * np.uint64(0x9E3779B97F4A7C15)
+            least = np.minimum.reduceat(mixed ^ (mixed >> np.uint64(31)), examples.start[filled])
+            band = (band ^ least) * np.uint64(0xBF58476D1CE4E5B9)
+        _, first, group = np.unique(band, return_index=True, return_inverse=True)
+        i.append(filled)
+        j.append(filled[first[group]])
+    root = local_roots(n, np.concatenate(i), np.concatenate(j))
+    empty = np.diff(examples.start) == 0
+    root[empty] = np.flatnonzero(empty)[:1]
+    return root
+
+
+def telling_terms(examples: Vectors, toxic: np.ndarray, n_terms: int) -> np.ndarray:
+    """Which words have a share among toxic examples that departs from the others by 6.5 standard errors.
+
+    The bound is high because there are very many words: at four, hundreds pass by chance.
+    """
+    n, ones = len(toxic), float(toxic.sum())
+    if not 0 < ones < n:
+        return np.zeros(n_terms, bool)
+    among = np.bincount(examples.terms, minlength=n_terms)
+    in_ones = np.bincount(examples.terms, toxic[examples.rows], n_terms)
+    share = among / n
+    error = np.sqrt(share * (1 - share) * (1 / ones + 1 / (n - ones)))
+    apart = np.abs(in_ones / ones - (among - in_ones) / (n - ones))
+    return (among >= 3) & (among < n) & (apart >= 6.5 * error)
 
 
 @dataclass
 class Model:
     """Everything that scoring needs; its size is bounded by that of the examples."""
 
-    index: NeighbourIndex
+    number: dict[str, int]
+    idf: np.ndarray
+    telling: np.ndarray
     toxic: np.ndarray
     doc_ids: np.ndarray
-    idf: np.ndarray
     base: float
-    #: toxic share of the examples without any term
+    #: toxic share of the examples without any word
     base_empty: float
+    index: NeighbourIndex | None = None
     votes: np.ndarray | None = None
     shares: np.ndarray | None = None
 
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return weights / (np.linalg.norm(weights) or 1)
-
-    def vote(self, terms: np.ndarray, counts: np.ndarray, own: int | None = None) -> tuple[float, np.ndarray, np.ndarray]:
-        """Share of toxic neighbours, weighted by nearness, with one vote for the overall share."""
-        near, cosines = self.index.nearest(terms, self.vector(terms, counts), NEIGHBOURS + (own is not None))
-        if own is not None:
-            near, cosines = near[near != own][:NEIGHBOURS], cosines[near != own][:NEIGHBOURS]
-        weights = 1 / (1.1 - np.minimum(cosines, 1))
-        return float((weights @ self.toxic[near] + self.base) / (weights.sum() + 1)), near, cosines
+    def weigh(self, counts: Vectors) -> Vectors:
+        """TF-IDF vectors of length 1, in which the telling words have a fixed share of the length."""
+        weight, rows = (1 + np.log(counts.values)) * self.idf[counts.terms], counts.rows
+        half = 2 * rows + self.telling[counts.terms]
+        squares = np.bincount(half, weight**2, 2 * (len(counts.start) - 1)).reshape(-1, 2)
+        share = np.where((squares > 0).all(axis=1, keepdims=True), [1 - TELLING, TELLING], 1.0)
+        return Vectors(counts.start, counts.terms, weight * np.sqrt(share / np.maximum(squares, 1e-300)).ravel()[half])
+
+    def vote(self, texts: Vectors, examples: bool = False) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Share of toxic neighbours, weighted by nearness, with one vote for the overall share.
+
+        If the texts are the ``examples`` themselves, none is its own neighbour.
+        """
+        for k, (near, cosines) in enumerate(self.index.nearest(texts, NEIGHBOURS + examples)):
+            if examples:
+                near, cosines = near[near != k][:NEIGHBOURS], cosines[near != k][:NEIGHBOURS]
+            nearness = 1 / (1.1 - np.minimum(cosines, 1))
+            yield float((nearness @ self.toxic[near] + self.base) / (nearness.sum() + 1)), near, cosines
 
     def calibrate(self, votes: np.ndarray, toxic: np.ndarray) -> None:
-        """Isotonic regression of labels on votes: pool neighbours until shares rise."""
+        """Isotonic regression of labels on votes: equal votes share a pool, and pools merge until shares rise."""
+        values, place = np.unique(np.round(votes, 9), return_inverse=True)
         pools: list[list[float]] = []
-        for vote, label in sorted(zip(votes, toxic)):
-            pools.append([vote, label, 1])
+        for vote, label, n in zip(values, np.bincount(place, toxic, len(values)), np.bincount(place, minlength=len(values))):
+            pools.append([vote, label, n])
             while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
                 _, s, n = pools.pop()
                 pools[-1][1] += s
@@ -129,32 +231,7 @@ class Model:
     def score(self, vote: float) -> float:
         if self.votes is None or not len(self.votes):
             return vote
-        return float(self.shares[max(0, np.searchsorted(self.votes, vote, side="right") - 1)])
-
-
-def choose_terms(examples: DataFrame) -> list[str]:
-    """Words whose share among toxic examples departs from the others by 6.5 standard errors.
-
-    The bound is high because there are very many words: at four, hundreds pass by chance.
-    Equal texts count once, with the label that most of them have, so that copies of one text
-    are no evidence for its words.
-
-    ``examples`` has ``text_id`` (equal for equal texts), ``words`` (distinct, per example) and ``toxic``.
-    """
-    examples = examples.groupBy("text_id", "words").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
-    total = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    n, ones = total
-    if not ones or ones == n:
-        return []
-    share = F.col("n") / n
-    apart = (F.col("ones") / ones - (F.col("n") - F.col("ones")) / (n - ones)) / F.sqrt(
-        share * (1 - share) * (1 / ones + 1 / (n - ones))
-    )
-    words = examples.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("ones")
-    )
-    chosen = words.where((F.col("n") >= 3) & (F.col("n") < n)).withColumn("apart", F.abs(apart)).where("apart >= 6.5")
-    return sorted(r.word for r in chosen.select("word").collect())
+        return float(self.shares[max(0, np.searchsorted(self.votes, round(vote, 9), side="right") - 1)])
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -165,10 +242,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
     calibrated probability of label 1; ``predicted``, 1 from 0.5 on; ``neighbours``, the doc_ids of
     the examples behind the score, nearest first, and their ``cosines``.
 
-    Texts without a telling word, NULL and empty ones included, get the toxic share of such examples.
-    Repeated rows each get a row.  Labels that are NULL are ignored.  Without
+    Texts that share no word with an example, NULL and empty ones included, get the toxic share of examples without
+    words.  Repeated rows each get a row.  Labels that are NULL are ignored.  Without
     examples of both kinds every score is the share of toxic ones (0 without examples).
     """
+    spark = documents.sparkSession
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
@@ -178,62 +256,62 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
 
     def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["text_id", "toxic"]].assign(words=[sorted(set(terms_of(t))) for t in batch["text"]])
-
-    labelled = texts.join(F.broadcast(chosen), "doc_id").withColumn("text_id", F.md5("text"))  # max_examples rows at most
-    examples = stored(labelled.mapInPandas(words, "text_id string, toxic int, words array<string>"), "examples")
-    vocabulary = choose_terms(examples)
+            found = [np.unique(terms_of(t), return_counts=True) if t else ([], []) for t in batch["text"]]
+            yield batch[["doc_id", "toxic"]].assign(words=[list(w) for w, _ in found], counts=[n for _, n in found])
+
+    labelled = texts.join(F.broadcast(chosen), "doc_id")  # max_examples rows at most
+    known = labelled.mapInPandas(words, "doc_id long, toxic int, words array<string>, counts array<int>").toPandas()
+    known = known.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
+    start = np.r_[0, np.cumsum([len(w) for w in known["words"]], dtype=np.int64)]
+    flat = np.concatenate([np.empty(0, object), *known["words"]])
+    terms, vocabulary = pd.factorize(flat)
+    examples = Vectors(start, terms, np.concatenate([np.empty(0, np.int64), *known["counts"]]))
     number = {w: k for k, w in enumerate(vocabulary)}
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            terms, counts = [], []
-            for text in batch["text"]:
-                found = np.array([number[w] for w in terms_of(text) if w in number], np.int64)
-                term, n = np.unique(found, return_counts=True)
-                terms.append(term)
-                counts.append(n)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "terms": terms, "counts": counts})
-
-    vectors = stored(texts.mapInPandas(count, "doc_id long, terms array<int>, counts array<int>"), "vectors")
-    n_documents = max(1, vectors.count())
-    frequency = np.zeros(len(vocabulary))
-    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[r.term] = r["count"]
-    idf = np.log((1 + n_documents) / (1 + frequency)) + 1
-    known = (
-        vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").toPandas()
-    )
-    toxic = known["toxic"].to_numpy(np.float64)
-    terms, counts = [np.asarray(t, np.int64) for t in known["terms"]], [np.asarray(c, np.float64) for c in known["counts"]]
-    filled = np.array([len(t) > 0 for t in terms], bool)
+    # near copies are one example, toxic by their share
+    group = same_texts(examples)
+    sizes = np.bincount(group, minlength=len(known))
+    ones = np.bincount(group, known["toxic"].to_numpy(np.float64), len(known))
+    first = np.flatnonzero(sizes)
+    examples, toxic = examples.take(first), ones[first] / sizes[first]
+    filled = np.diff(examples.start) > 0
     base = float(toxic.mean()) if len(toxic) else 0.0
     base_empty = float((toxic[~filled].sum() + base) / ((~filled).sum() + 1))
-    model = Model(None, toxic, known["doc_id"].to_numpy(), idf, base, base_empty)
-    model.index = NeighbourIndex(terms, [model.vector(t, c) for t, c in zip(terms, counts)], len(vocabulary))
+
+    names = spark.sparkContext.broadcast(number)
+
+    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, n = np.zeros(len(names.value), np.int64), 0
+        for batch in batches:
+            total += np.bincount(Vectors.count(batch["text"], names.value).terms, minlength=len(total))
+            n += len(batch)
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"term": np.r_[-1, used], "n": np.r_[n, total[used]]})
+
+    counted = texts.select("text").mapInPandas(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    seen = counted.toPandas().set_index("term")["n"]  # a row per word of the examples
+    idf = np.log((1 + seen.get(-1, 0)) / (1 + seen.reindex(range(len(number)), fill_value=0).to_numpy())) + 1
+
+    model = Model(number, idf, telling_terms(examples, toxic, len(number)), toxic, known["doc_id"].to_numpy()[first], base, base_empty)
+    weighted = model.weigh(examples)
+    model.index = NeighbourIndex(weighted, len(number))
     at = np.flatnonzero(filled)
-    model.calibrate(np.array([model.vote(terms[k], counts[k], own=k)[0] for k in at]), toxic[at])
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    model.calibrate(np.array([vote for vote, _, _ in model.vote(weighted, examples=True)])[at], toxic[at])
+    shared = spark.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, known_votes = shared.value, {}
+        own = shared.value
         for batch in batches:
-            rows = []
-            for term, n in zip(batch["terms"], batch["counts"]):
-                if not len(term):
-                    rows.append((own.base_empty, [], []))
-                    continue
-                key = (term.tobytes(), n.tobytes())
-                if key not in known_votes:
-                    if len(known_votes) > 50_000:
-                        known_votes.clear()
-                    vote, near, cosines = own.vote(term, n)
-                    known_votes[key] = (own.score(vote), own.doc_ids[near], cosines)
-                rows.append(known_votes[key])
-            found = pd.DataFrame(rows, columns=["score", "neighbours", "cosines"])
+            rows, places = [], {}
+            texts = batch["text"].drop_duplicates()
+            weighted = own.weigh(Vectors.count(texts, own.number))
+            for k, (text, (vote, near, cosines)) in enumerate(zip(texts, own.vote(weighted))):
+                places[text] = k
+                rows.append((own.score(vote) if len(near) else own.base_empty, own.doc_ids[near], cosines))
+            found = pd.DataFrame(rows, columns=["score", "neighbours", "cosines"]).iloc[[places[t] for t in batch["text"]]]
             yield found.assign(doc_id=batch["doc_id"].to_numpy(), predicted=(found["score"] >= 0.5).astype("int32"))
 
-    return vectors.mapInPandas(
+    return texts.mapInPandas(
         score, "doc_id long, score double, predicted int, neighbours array<long>, cosines array<double>"
     )
 
