@@ -4,11 +4,12 @@ import os
 import tempfile
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
 from wlmlens.functions.ranking import next_in_order, ranks_within_groups, top_k_per_group
-from wlmlens.plans import history, snapshot
+from wlmlens.plans import catalogue, history, snapshot
 from wlmlens.schemas import PER_QUEUE_COLUMNS
 
 AS_OF = datetime(2026, 11, 14, 15, tzinfo=timezone.utc)
@@ -126,40 +127,56 @@ def test_keys_do_not_depend_on_session_zone(spark):
     assert tuple(utc) == tuple(other) and utc[0] == "15:07:09"
 
 
-def test_compaction_keeps_rows_and_leaves_one_file_per_snapshot(spark):
-    import glob
-
+def test_compaction_keeps_rows_and_leaves_one_file_per_snapshot(spark, tmp_path):
     tables = snapshot.source_tables(spark, data_dir("odd"), snapshot.LOG_TABLES)
-    work = tempfile.mkdtemp(prefix="compact-")
-    target = os.path.join(work, "h")
+    target = str(tmp_path / "h")
     rows = snapshot.collect_snapshot(tables, AS_OF, cadence="hourly")
     # a writer that does not cluster by snapshot leaves several files per partition
-    rows.repartition(4).write.partitionBy(*history.PARTITIONS).mode("append").parquet(target)
+    rows.repartition(4).write.partitionBy(*history.PARTITIONS).parquet(target)
+    history.append_history(snapshot.collect_snapshot(tables, AS_OF + timedelta(hours=1), cadence="hourly"), target)
     before = _rows(history.read_history(spark, target))
-    files = glob.glob(os.path.join(target, "snapshot_date=*", "snapshot_time=*", "*.parquet"))
-    assert len(files) > len(glob.glob(os.path.join(target, "snapshot_date=*", "snapshot_time=*")))
-    later = snapshot.collect_snapshot(tables, AS_OF + timedelta(hours=1), cadence="hourly")
-    later.repartition(3).write.partitionBy(*history.PARTITIONS).mode("append").parquet(target)
-    n = history.compact_history(spark, target, AS_OF.date(), AS_OF.date(), os.path.join(work, "stage"))
-    after = history.read_history(spark, target)
-    assert n == after.count() == len(before) + later.count()
-    assert _rows(history.read_history(spark, target, end=AS_OF + timedelta(minutes=1))) == before
-    for part in glob.glob(os.path.join(target, "snapshot_date=*", "snapshot_time=*")):
-        assert len(glob.glob(os.path.join(part, "*.parquet"))) == 1
-
-
-def test_compaction_goes_on_from_a_complete_copy(spark, tmp_path):
-    path, staging = str(tmp_path / "table"), str(tmp_path / "staging")
-    rows = spark.createDataFrame([(k, k % 3) for k in range(60)], "id int, day int")
-    rows.repartition(4).write.partitionBy("day").parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path).where("day < 2")
-    table.write.parquet(staging)  # the earlier run stopped here, after it had removed a day
-    rows.where("id = 0").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    history.compact_partitions(table, path, ["day"], staging)
-    after = spark.read.schema(rows.schema).parquet(path)
-    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, rows.collect()))
-    files = [len(list((tmp_path / "table" / f"day={d}").glob("*.parquet"))) for d in range(3)]
-    assert files[:2] == [1, 1] and files[2] > 1
+    for want in (1, 0):  # a second compaction finds nothing to do
+        assert history.compact_history(spark, target, AS_OF.date(), AS_OF.date()) == want
+        assert _rows(history.read_history(spark, target)) == before
+    files = history.history_table(spark, target).read(columns=["_metadata.file_path"])
+    assert {r.n for r in files.groupBy("snapshot_time").agg(F.count_distinct("file_path").alias("n")).collect()} == {1}
+    # rows that arrive after a compaction are kept by the next one
+    history.append_history(rows, target)
+    history.compact_history(spark, target, AS_OF.date(), AS_OF.date())
+    assert history.read_history(spark, target).count() == len(before) + rows.count()
+
+
+def test_a_stopped_replacement_keeps_the_old_snapshot(spark, tmp_path, monkeypatch):
+    tables = snapshot.source_tables(spark, data_dir("odd"), ["query_log", "queue_log"])
+    target = str(tmp_path / "h")
+    rows = snapshot.collect_snapshot(tables, AS_OF, cadence="hourly")
+    history.append_history(rows, target)
+    before = _rows(history.read_history(spark, target))
+    with monkeypatch.context() as m:
+        m.setattr(history.VersionedTable, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            history.append_history(rows, target, replace=True, metrics=["query_runtime"])
+    assert _rows(history.read_history(spark, target)) == before
+    history.append_history(rows, target, replace=True, metrics=["query_runtime", "queue_wait"])
+    assert history.read_history(spark, target, metric="query_runtime").count() == 1
+
+
+def test_a_result_set_is_found_in_its_own_snapshot(spark, tmp_path):
+    tables = snapshot.source_tables(spark, data_dir("odd"), ["query_log", "queue_log"])
+    target = str(tmp_path / "h")
+    for k in range(3):
+        history.append_history(snapshot.collect_snapshot(tables, AS_OF - timedelta(hours=k), cadence="hourly"), target, replace=True)
+    everything = history.read_history(spark, target)
+    guid = everything.where("metric = 'runtime_by_queue' and snapshot_time = '14:00:00'").first().guid
+    found = history.read_history(spark, target, guid=guid)
+    assert _rows(found) == _rows(everything.where(F.col("guid") == guid)) and found.count() > 0
+    assert all("snapshot_time=14" in f for f in found.inputFiles())
+    assert history.read_history(spark, target, guid="unknown").count() == 0
+    sets = catalogue.result_sets(catalogue.catalogue_of(history.history_table(spark, target))).collect()
+    assert len(sets) == everything.select("guid").distinct().count() and all(r.latest for r in sets)
+    assert {r.filled for r in sets if r.guid == guid} == {
+        "lasthour_wlm_avgqueryexecutiontime_sec,lasthour_wlm_maxqueryexecutiontime_sec,wlm_queue_id"
+    }
 
 
 def test_older_table_gets_queue_columns_in_place(spark, tmp_path):

@@ -5,13 +5,14 @@ fills only its own metric's columns.  A result set is keyed by
 ``(guid, row_no)``; the GUID is derived from the metric name and the run's
 ``as_of``, so a replayed run produces the same keys and can replace its own
 partition.  The table is Parquet partitioned by ``snapshot_date`` and
-``snapshot_time``, so reads by time range prune partitions.
+``snapshot_time``, so reads by time range prune partitions; ``versions`` says how a
+snapshot is replaced in one step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,7 +21,9 @@ from pyspark.sql import types as T
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.functions.ranking import materialize
-from wlmlens.session import path_exists, stored
+from wlmlens.plans.catalogue import read_result_set, update_catalogue
+from wlmlens.plans.versions import VersionedTable
+from wlmlens.session import stored
 from wlmlens.schemas import HISTORY_SCHEMA, PER_QUEUE_COLUMNS, ZERO_DEFAULT_COLUMNS
 
 ENVELOPE = ["guid", "row_no", "timestamp", "metric"]
@@ -152,30 +155,32 @@ def _utc_clock(col: str) -> Column:
     )
 
 
+def history_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The history at ``path``, one partition per snapshot."""
+    return VersionedTable(spark, path, HISTORY_SCHEMA, PARTITIONS)
+
+
 def append_history(
     df: DataFrame, target: str, replace: bool = False, metrics: Iterable[str] | None = None
 ) -> None:
-    """Append history rows to the Parquet table at ``target``.
+    """Append history rows to the table at ``target``, and note their result sets in its catalogue.
 
     With ``replace``, the snapshots present in ``df`` take the place of their
     earlier runs, so a rerun is idempotent.  If ``metrics`` names what the run
     computed, only those metrics are replaced, also where one has no rows now; the
     snapshot's other metrics are carried over, and so are older rows without a metric.
+    All rows become visible in one step: a run that stops before leaves the history as it was.
     """
-    spark = df.sparkSession
-    if replace and metrics is not None and path_exists(spark, target):
-        same = df.select(*PARTITIONS).distinct()
+    table = history_table(df.sparkSession, target)
+    now = table.state()
+    if replace and metrics is not None and now.parts:
+        df = stored(df, "history")
+        own = {tuple(r) for r in df.select(*[F.col(k).cast("string") for k in PARTITIONS]).distinct().collect()}
         other = F.col("metric").isNull() | ~F.col("metric").isin(*metrics)
-        others = spark.read.schema(HISTORY_SCHEMA).parquet(target).where(other)
-        carried = others.join(same, list(PARTITIONS), "left_semi").select(*df.columns)
-        df = stored(df.unionByName(carried), "history")  # it reads what it replaces
-    # A small snapshot lands as one file, a large one is split over several tasks.
-    writer = df.hint("rebalance", *PARTITIONS).write.partitionBy(*PARTITIONS)
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(target)
+        carried = table.read(lambda values: tuple(values[k] for k in PARTITIONS) in own, now).where(other)
+        df = df.unionByName(carried.select(*df.columns))
+    table.write(df, replace=replace, read_at=now if replace else None)
+    update_catalogue(table, METRIC_COLUMNS)
 
 
 def append_history_jdbc(
@@ -192,31 +197,15 @@ def append_history_jdbc(
     df.write.mode("append").jdbc(url, table, properties=props)
 
 
-def compact_partitions(df: DataFrame, path: str, keys: Sequence[str], staging: str) -> None:
-    """Rewrite the partitions that ``df``, a selection of whole partitions of ``path``, covers as one file each.
-
-    The rows are first copied to ``staging``, so the rewrite never reads the files it
-    replaces; then dynamic partition overwrite swaps only those partitions.  After a stop,
-    a rerun with the same ``staging`` goes on from a complete copy, so no row is lost
-    or repeated.  Each other compaction needs a ``staging`` of its own.
-    """
-    spark = df.sparkSession
-    if not path_exists(spark, f"{staging.rstrip('/')}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    staged.repartition(*keys).write.partitionBy(*keys).mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).parquet(path)
-
-
-def compact_history(spark: SparkSession, path: str, first_day, last_day, staging: str) -> int:
-    """Rewrite the snapshots of ``[first_day, last_day]`` as one file each (see ``compact_partitions``).
+def compact_history(spark: SparkSession, path: str, first_day: date, last_day: date) -> int:
+    """Rewrite the snapshots of ``[first_day, last_day]`` that have several files as one file each.
 
-    Returns the number of rows rewritten.
+    Returns the number of snapshots rewritten.  Readers see the old files until all new ones are complete.
     """
-    days = (F.col("snapshot_date") >= F.lit(first_day)) & (F.col("snapshot_date") <= F.lit(last_day))
-    compact_partitions(spark.read.schema(HISTORY_SCHEMA).parquet(path).where(days), path, PARTITIONS, staging)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(staging).count()
+    table = history_table(spark, path)
+    done = table.compact(lambda values: str(first_day) <= values["snapshot_date"] <= str(last_day))
+    update_catalogue(table, METRIC_COLUMNS)
+    return len(done)
 
 
 def add_queue_columns(spark: SparkSession, table: str) -> None:
@@ -249,9 +238,10 @@ def upgrade_history(df: DataFrame) -> DataFrame:
 
 def upgrade_history_table(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite the older history table at ``source`` into ``target`` with the new columns."""
-    old = spark.read.parquet(source)
-    upgraded = upgrade_history(old)
-    upgraded.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(target)
+    upgraded = history_table(spark, source).read().fillna(0, ZERO_DEFAULT_COLUMNS)
+    table = history_table(spark, target)
+    table.write(upgraded, replace=True)
+    update_catalogue(table, METRIC_COLUMNS)
     return read_history(spark, target)
 
 
@@ -266,19 +256,20 @@ def read_history(
 ) -> DataFrame:
     """History rows by time range ``[start, end)``, result set (GUID) or metric.
 
-    Time bounds also filter ``snapshot_date`` so whole days are pruned
-    before any file is opened.  ``columns`` keeps the envelope plus those
+    Only the days between the time bounds are opened, and for a GUID only its own
+    snapshot, found in the catalogue.  ``columns`` keeps the envelope plus those
     metric columns.
     """
-    df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    table = history_table(spark, path)
+    first, last = (str(tu.utc(t).date()) if t is not None else "" for t in (start, end))
+    if guid is not None:
+        df = read_result_set(table, guid)
+    else:
+        df = table.read(lambda values: first <= values["snapshot_date"] and (not last or values["snapshot_date"] <= last))
     if start is not None:
-        s = tu.utc(start)
-        df = df.where((F.col("snapshot_date") >= F.lit(s.date())) & (F.col("timestamp") >= tu.ts_lit(s)))
+        df = df.where(F.col("timestamp") >= tu.ts_lit(start))
     if end is not None:
-        e = tu.utc(end)
-        df = df.where((F.col("snapshot_date") <= F.lit(e.date())) & (F.col("timestamp") < tu.ts_lit(e)))
-    if guid is not None:
-        df = df.where(F.col("guid") == guid)
+        df = df.where(F.col("timestamp") < tu.ts_lit(end))
     if metric is not None:
         df = df.where(F.col("metric") == metric)
     if columns is not None:

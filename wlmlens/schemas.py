@@ -165,3 +165,10 @@ ZERO_DEFAULT_COLUMNS = [
     "lashour_wlm_queries_spilled_to_disk_count",
     "lasthour_wlm_total_queuetime_by_queue",
 ]
+
+# Hourly totals per workload queue; one partition per delivery of log rows.
+QUEUE_HOURS_SCHEMA = _schema(
+    "hour_start timestamp, service_class int, system_user boolean, statements bigint, waited bigint, wait_us bigint, "
+    "signed_wait_us bigint, total_us bigint, timed bigint, total_ms bigint, spilled bigint, "
+    "max_total_us bigint, max_total_ms bigint, delivery string"
+)
