@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, data_dir
 from wlmlens.operators import per_queue
-from wlmlens.plans import queue_hours, series
+from wlmlens.plans import history, queue_hours, series, snapshot
 from wlmlens.sources import read_telemetry
 
 START = datetime(2026, 11, 9, 10, tzinfo=timezone.utc)
@@ -52,3 +52,15 @@ def test_late_rows_correct_earlier_hours(spark, tmp_path):
     assert queue_hours.add_deliveries(log.where(late), F.lit("b"), target) == ["delivery=b"]
     merged = queue_hours.merge_hours(queue_hours.hours_table(spark, target).read())
     assert rows(merged) == rows(queue_hours.queue_hours(log).select(*merged.columns))
+
+
+def test_backfill_of_own_queues(spark, tmp_path):
+    """Each hour equals a live run with the same queues."""
+    folder, target = data_dir("odd"), str(tmp_path / "h")
+    assert assert_same(snapshot.configured_history_backfill_job(spark, folder, target=target), snapshot.CONFIGURED_HISTORY_BACKFILL_SQL, folder) > 0
+    as_of = START + timedelta(hours=5)
+    before = history.read_history(spark, target, start=as_of, end=as_of + timedelta(seconds=1), metric="queue_wait_by_queue")
+    want = rows(before)
+    tables = {"queue_log": read_telemetry(spark, folder, "queue_log")}
+    live = snapshot.snapshot_to_history(spark, tables, target, as_of, settings=snapshot.cluster_settings(OWN))
+    assert rows(live.where("metric = 'queue_wait_by_queue'")) == want and len(want) > 1

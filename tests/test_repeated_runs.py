@@ -64,8 +64,8 @@ def test_ingest_keeps_rows_of_earlier_folders(spark, tmp_path):
     for k in (0, 10):
         rows = [statement(k + 1, NOON), statement(k + 2, NOON, NOON - timedelta(seconds=1))]
         ingest.ingest_query_log(spark, {"query_log": table(spark, "query_log", rows)}, target, bad)
-    assert {r.query for r in spark.read.parquet(target).collect()} == {1, 11}
-    assert {r.query for r in spark.read.parquet(bad).collect()} == {2, 12}
+    assert {r.query for r in ingest.read_statements(spark, target).collect()} == {1, 11}
+    assert {r.query for r in ingest.read_statements(spark, bad).collect()} == {2, 12}
 
 
 def test_rerun_keeps_metrics_it_did_not_compute(spark, tmp_path):

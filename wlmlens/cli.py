@@ -24,7 +24,7 @@ from wlmlens.functions import timeutil as tu
 from wlmlens.operators import (
     current, graphs, lasthour, models, per_queue, profiles, quality, queues, reports, scans, statements,
 )
-from wlmlens.plans import dashboard, history, ingest, series, snapshot
+from wlmlens.plans import dashboard, history, ingest, queue_hours, series, snapshot
 from wlmlens.session import path_exists, use_utc
 from wlmlens.sources.telemetry import read_telemetry
 from wlmlens.streaming import hourly, sessions
@@ -66,6 +66,8 @@ QUERIES.update({
     "history_append": snapshot.history_append_job,
     "history_read": snapshot.history_read_job,
     "hourly_history_backfill": snapshot.hourly_history_backfill_job,
+    "configured_history_backfill": snapshot.configured_history_backfill_job,
+    "queue_hourly_rollup": queue_hours.queue_hourly_rollup_job,
     "query_log_ingest": ingest.query_log_ingest_job,
     "query_log_upsert": ingest.query_log_upsert_job,
     "step_logs_ingest": ingest.step_logs_ingest_job,
@@ -106,6 +108,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--history", required=True)
     p.add_argument("--start", default=tu.DEFAULT_SERIES_START.isoformat())
     p.add_argument("--end", default=tu.DEFAULT_SERIES_END.isoformat())
+    p.add_argument("--queues", type=int, nargs="+", help="service classes of the configured queues")
     p = sub.add_parser("ingest")
     p.add_argument("--source", required=True)
     p.add_argument("--statements", required=True)
@@ -114,6 +117,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("upsert")
     p.add_argument("--source", required=True)
     p.add_argument("--target", required=True)
+    p.add_argument("--run", help="name of this run; started again by it after a stop, it goes on where it was")
     p = sub.add_parser("stream")
     p.add_argument("--source", required=True)
     p.add_argument("--metric", required=True, choices=sorted(hourly.STREAMS))
@@ -133,13 +137,14 @@ def main(argv: list[str] | None = None) -> None:
             settings=snapshot.cluster_settings(args.queues, args.slices),
         )
     elif args.command == "backfill":
-        rows = snapshot.hourly_history_rows(_tables(spark, args.source), args.start, args.end)
+        own = snapshot.cluster_settings(args.queues)
+        rows = snapshot.hourly_history_rows(_tables(spark, args.source), args.start, args.end, own)
         history.append_history(rows, args.history, replace=True, metrics=snapshot.BACKFILL_METRICS)
     elif args.command == "ingest":
         ingest.ingest_query_log(spark, args.source, args.statements, args.quarantine)
         ingest.ingest_scan_steps(spark, args.source, args.scan_steps)
     elif args.command == "upsert":
-        ingest.upsert_query_log_batches(spark, read_telemetry(spark, args.source, "query_log"), args.target)
+        ingest.upsert_query_log_batches(spark, read_telemetry(spark, args.source, "query_log"), args.target, run=args.run)
     elif args.command == "stream":
         hourly.start_stream(spark, args.source, args.metric, args.sink, args.checkpoint,
                             available_now=False).awaitTermination()

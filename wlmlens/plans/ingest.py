@@ -1,22 +1,26 @@
 """Loading raw logs into clean, deduplicated tables.
 
 Clean tables are Parquet partitioned by ``start_date`` (the UTC date of the
-row's start).  Writes replace only the partitions they touch (dynamic
-partition overwrite), so a job stopped half way leaves no committed partial
-partition and a rerun writes every row once.
+row's start).  New rows are appended beside the stored ones and become visible in one
+step; of rows with one key, readers take the newest.  So a merge never rewrites a day,
+and a job stopped half way leaves the table as it was.  A day with many appended parts
+is compacted on the way.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wlmlens.functions import timeutil as tu
-from wlmlens.session import path_exists, scratch_path, use_utc
+from wlmlens.plans.versions import VersionedTable
+from wlmlens.schemas import TELEMETRY_SCHEMAS
+from wlmlens.session import scratch_path, use_utc
 from wlmlens.sources import drop_repeats, read_telemetry
 from wlmlens.sources.telemetry import Source
 
@@ -32,13 +36,8 @@ STEP_COLUMNS = [
 ]
 
 
-def _write_partitions(df: DataFrame, target: str, partition: str = "start_date") -> None:
-    (
-        df.hint("rebalance", partition).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(target)
-    )
+#: Parts of a day that merges leave before they make them one.
+MOST_PARTS = 12
 
 
 def clean_query_log(query_log: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -65,11 +64,9 @@ def ingest_query_log(
 ) -> DataFrame:
     """Load the statement log into a clean table at ``target``; impossible rows go to ``quarantine``."""
     clean, quarantined = clean_query_log(read_telemetry(spark, source, "query_log"))
-    staging = scratch_path(spark, "ingest")
-    merge_rows(spark, clean, target, ["query"], staging)
-    bad = drop_repeats(quarantined.withColumn("start_date", tu.utc_date("starttime")), "query_log")
-    merge_rows(spark, bad, quarantine, ["query"], staging)
-    return spark.read.parquet(target).select(*CLEAN_QUERY_COLUMNS, "start_date")
+    table = merge_rows(clean, target, ["query"])
+    merge_statements(quarantined, quarantine)
+    return table.read_newest(["query"]).select(*CLEAN_QUERY_COLUMNS, "start_date")
 
 
 def clean_scan_steps(scan_steps: DataFrame) -> DataFrame:
@@ -84,59 +81,47 @@ def clean_scan_steps(scan_steps: DataFrame) -> DataFrame:
 def ingest_scan_steps(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Load the scan step log into a clean table at ``target``, partitioned by start date."""
     steps = clean_scan_steps(read_telemetry(spark, source, "scan_steps"))
-    merge_rows(spark, steps, target, ["query", "slice", "segment", "step"], scratch_path(spark, "ingest"))
-    return spark.read.parquet(target).select(*STEP_COLUMNS, "start_date", "bad_time")
+    keys = ["query", "slice", "segment", "step"]
+    return merge_rows(steps, target, keys).read_newest(keys).select(*STEP_COLUMNS, "start_date", "bad_time")
 
 
 # Keyed upsert ----------------------------------------------------------------
 
+STATEMENTS = T.StructType([*TELEMETRY_SCHEMAS["query_log"].fields, T.StructField("start_date", T.DateType())])
 
-def _merged_log(target: str) -> str:
-    return os.path.join(target, "_merged_batches.json")
-
-
-def _read_merged(spark: SparkSession, target: str) -> set[str]:
-    path = _merged_log(target)
-    if not path_exists(spark, path):
-        return set()
-    return {r.batch for r in spark.read.json(path).collect()}
 
+def merge_rows(
+    rows: DataFrame, target: str, keys: list[str], marks: Mapping[str, str] | None = None
+) -> VersionedTable:
+    """Upsert ``rows`` (with ``start_date``, one row per key) into the table at ``target`` by ``keys``.
 
-def _record_merged(spark: SparkSession, target: str, batch: str) -> None:
-    spark.createDataFrame([(batch,)], "batch string").write.mode("append").json(_merged_log(target))
-
+    Only the new rows are written.  ``marks`` are noted with the table in the same step.
+    """
+    table = VersionedTable(rows.sparkSession, target, rows.schema, ["start_date"])
+    done = table.write(rows, marks=marks)
+    full = {p for p, parts in done.parts.items() if len(parts) > MOST_PARTS}
+    if full:
+        table.compact(lambda values: f"start_date={values['start_date']}" in full, unique=keys)
+    return table
 
-def merge_rows(spark: SparkSession, rows: DataFrame, target: str, keys: list[str], staging_root: str) -> None:
-    """Upsert ``rows`` (with ``start_date``) into the table at ``target`` by ``keys``.
 
-    Only the dates present in ``rows`` are touched: their current rows, less
-    the new keys, plus the new rows, are staged and then replace those dates.
-    """
-    merged = rows
-    if path_exists(spark, target):
-        dates = rows.select("start_date").distinct()
-        current = spark.read.schema(rows.schema).parquet(target).join(dates, "start_date", "left_semi")
-        kept = current.join(rows.select(*keys), keys, "left_anti")
-        merged = kept.select(*rows.columns).unionByName(rows)
-    staging = os.path.join(staging_root, f"stage-{os.urandom(6).hex()}")
-    merged.write.parquet(staging)
-    _write_partitions(spark.read.schema(merged.schema).parquet(staging), target)
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-    jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
-def merge_statements(spark: SparkSession, batch: DataFrame, target: str, staging_root: str) -> None:
+def merge_statements(
+    batch: DataFrame, target: str, marks: Mapping[str, str] | None = None
+) -> VersionedTable:
     """Upsert ``batch`` into the statement table at ``target``, keyed by ``query``.
 
-    A statement's key fixes its start date, so only the dates present in the
-    batch are touched: their current rows, less the batch's keys, plus the
-    batch, are staged and then replace those date partitions.  Merging a
-    batch again, or batches in another order, gives the same table.
+    A statement's key fixes its start date.  Merging a batch again, or batches in another order,
+    gives the same table.
     """
     rows = drop_repeats(batch.select(*QUERY_LOG_COLUMNS), "query_log").withColumn(
         "start_date", tu.utc_date("starttime")
     )
-    merge_rows(spark, rows, target, ["query"], staging_root)
+    return merge_rows(rows, target, ["query"], marks)
+
+
+def read_statements(spark: SparkSession, target: str) -> DataFrame:
+    """The statement table at ``target``, one row per statement."""
+    return VersionedTable(spark, target, STATEMENTS, ["start_date"]).read_newest(["query"]).select(*QUERY_LOG_COLUMNS)
 
 
 def _on_day(column: str, day: date) -> Column:
@@ -155,27 +140,22 @@ def upsert_query_log_batches(
 ) -> DataFrame:
     """Merge the statement log into ``target`` day by day, in date order, then once more whole.
 
-    Finished batches are recorded next to the table under the name ``run``, so
+    Each merged batch is noted with the table under the name ``run``, so
     a run that stopped and is started again by that name resumes at the first
     unmerged batch.  A run without a name, or with a new one, merges every row:
     late rows and later end times of dates already loaded too.  Returns the target table.
     """
-    staging_root = scratch_path(spark, "upsert")
     day = tu.utc_date("starttime")
     if batch_dates is None:
         batch_dates = [r[0] for r in query_log.select(day.alias("d")).distinct().orderBy("d").collect()]
-    run = run or os.urandom(6).hex()
-    done = _read_merged(spark, target)
+    name = f"upsert {run or os.urandom(6).hex()}"
+    done = VersionedTable(spark, target, STATEMENTS, ["start_date"]).state().marks.get(name, "")
     for d in sorted(batch_dates):
-        name = f"{run}/{d.isoformat()}"
-        if name in done:
-            continue
-        merge_statements(spark, query_log.where(_on_day("starttime", d)), target, staging_root)
-        _record_merged(spark, target, name)
-    if rerun_whole and f"{run}/whole" not in done:
-        merge_statements(spark, query_log, target, staging_root)
-        _record_merged(spark, target, f"{run}/whole")
-    return spark.read.parquet(target).select(*QUERY_LOG_COLUMNS)
+        if d.isoformat() > done:
+            merge_statements(query_log.where(_on_day("starttime", d)), target, {name: d.isoformat()})
+    if rerun_whole and done != "whole":
+        merge_statements(query_log, target, {name: "whole"})
+    return read_statements(spark, target)
 
 
 # Jobs over a telemetry source ------------------------------------------------
@@ -194,11 +174,16 @@ def step_logs_ingest_job(spark: SparkSession, source: Source, target: str | None
     return ingest_scan_steps(spark, source, target or scratch_path(spark, "scan_steps_clean"))
 
 
-def query_log_upsert_job(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Merge the statement log into ``target`` day by day, in date order, then once more whole."""
+def query_log_upsert_job(
+    spark: SparkSession, source: Source, target: str | None = None, run: str | None = None
+) -> DataFrame:
+    """Merge the statement log into ``target`` day by day, in date order, then once more whole.
+
+    Started again with the same ``run`` name after a stop, it goes on at the first unmerged day.
+    """
     use_utc(spark)
     target = target or scratch_path(spark, "query_log_merged")
-    return upsert_query_log_batches(spark, read_telemetry(spark, source, "query_log"), target)
+    return upsert_query_log_batches(spark, read_telemetry(spark, source, "query_log"), target, run=run)
 
 
 # Reference SQL (DuckDB) over the telemetry tables.

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.operators import current, lasthour, per_queue, reports
-from wlmlens.plans import history, series
-from wlmlens.session import scratch_path, use_utc
+from wlmlens.plans import history, queue_hours, series
+from wlmlens.session import scratch_path, stored, use_utc
 from wlmlens.sources import read_telemetry
 from wlmlens.sources.telemetry import Source
 
@@ -185,14 +185,16 @@ def append_scheduled_run(
     """The daily run of a cluster with its own queues and slices, appended to a history table of the catalog.
 
     The logs are read by name from ``database``.  An older history first gets the per-queue
-    columns.  Returns the run's rows as read back.
+    columns.  Result sets that are already there are not added again.  Returns the run's rows as read back.
     """
     tables = source_tables(spark, f"catalog:{database}", LOG_TABLES)
     rows = collect_snapshot(tables, as_of, cadence="daily", settings=cluster_settings(queues, slices))
     history.add_queue_columns(spark, history_table)
+    own = F.col("timestamp") == tu.ts_lit(tu.utc(as_of).replace(microsecond=0))
+    present = [r.guid for r in spark.table(history_table).where(own).select("guid").distinct().collect()]  # one per metric
     stored_as = spark.table(history_table).columns
-    rows.select(*stored_as).write.insertInto(history_table)
-    return spark.table(history_table).where(F.col("timestamp") == tu.ts_lit(tu.utc(as_of).replace(microsecond=0)))
+    rows.where(~F.col("guid").isin(present)).select(*stored_as).write.insertInto(history_table)
+    return spark.table(history_table).where(own)
 
 
 # Hourly backfill into history ------------------------------------------------
@@ -215,22 +217,39 @@ BACKFILL = [
 BACKFILL_METRICS = [name.removesuffix("_replay") for name, _ in BACKFILL]
 
 
+#: Series that follow from the hourly totals per queue, so that the queue log is scanned once.
+FROM_QUEUE_HOURS = {
+    "queue_wait": queue_hours.queue_wait,
+    "queue_wait_by_queue_replay": queue_hours.queue_wait_by_queue,
+    "spills_by_queue": queue_hours.spills_by_queue,
+    "runtime_by_queue": queue_hours.runtime_by_queue,
+    "queries_by_queue": queue_hours.queries_by_queue,
+}
+
+
 def hourly_history_rows(
     tables: Tables,
     start: datetime | str = tu.DEFAULT_SERIES_START,
     end: datetime | str = tu.DEFAULT_SERIES_END,
+    settings: Settings | None = None,
 ) -> DataFrame:
     """History rows that on-the-hour runs over ``[start, end)`` would have written.
 
     The run at ``h + 1 hour`` reports hour ``h``.  Rows are stamped per
     (metric, run) with the same GUID a live run would use, and numbered
     within their own result set (a window per metric and hour, so bounded by
-    the number of queues).
+    the number of queues).  ``settings`` are those of the live runs (``cluster_settings``).
     """
+    log = tables["queue_log"].where(F.col("queue_start_time") < tu.ts_lit(end))
+    steps = tables["step_report"].where(tu.between("start_time", (tu.utc(start), tu.utc(end))))
+    hours = stored(queue_hours.queue_hours(log, steps), "queue-hours")
     frames = []
     for name, mapping in BACKFILL:
-        s = series.hourly_series(tables, name, start, end)
         metric = name.removesuffix("_replay")
+        if name in FROM_QUEUE_HOURS:
+            s = FROM_QUEUE_HOURS[name](hours, start, end, **(settings or {}).get(metric, {}))
+        else:
+            s = series.hourly_series(tables, name, start, end)
         stamp = F.col("hour_start") + F.expr("INTERVAL 1 HOUR")
         values = [F.col(src).alias(dst) for src, dst in mapping.items()]
         rows = s.select(stamp.alias("timestamp"), *values)
@@ -257,15 +276,30 @@ def hourly_history_backfill_job(
     start: datetime | str = tu.DEFAULT_SERIES_START,
     end: datetime | str = tu.DEFAULT_SERIES_END,
     target: str | None = None,
+    queues: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Backfill the hourly metrics for every hour of the range into a history table."""
+    """Backfill the hourly metrics for every hour of the range into a history table.
+
+    ``queues`` are the cluster's configured queues, as its live runs get them.
+    """
     use_utc(spark)
     tables = source_tables(spark, source, LOG_TABLES)
     target = target or scratch_path(spark, "history")
-    history.append_history(hourly_history_rows(tables, start, end), target, replace=True, metrics=BACKFILL_METRICS)
+    rows = hourly_history_rows(tables, start, end, cluster_settings(queues))
+    history.append_history(rows, target, replace=True, metrics=BACKFILL_METRICS)
     return history.read_history(spark, target, start=start, end=tu.utc(end) + timedelta(hours=1))
 
 
+def configured_history_backfill_job(
+    spark: SparkSession, source: Source, queues: Sequence[int] = (1, 2, 3, 4, 5, 6, 7, 8, 14), target: str | None = None
+) -> DataFrame:
+    """The waits per queue that a backfill stored for a cluster with its own queues; 0 stands for all other queues."""
+    stored_rows = hourly_history_backfill_job(spark, source, target=target, queues=queues)
+    return stored_rows.where("metric = 'queue_wait_by_queue'").select(
+        "timestamp", F.col("wlm_queue_id").cast("int").alias("wlm_queue_id"), "lasthour_wlm_total_queuetime_by_queue"
+    )
+
+
 def history_append_job(
     spark: SparkSession, source: Source, as_of: datetime | str = tu.DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
@@ -293,3 +327,19 @@ def history_read_job(
         spark, target, start=as_of, end=tu.utc(as_of) + timedelta(seconds=1), metric="queries_by_queue",
         columns=["wlm_queue_id", "lasthour_wlm_query_count"],
     )
+
+
+# Reference SQL (DuckDB) over the telemetry tables.
+
+CONFIGURED_HISTORY_BACKFILL_SQL = """
+with waits as (
+  select case when service_class in (1, 2, 3, 4, 5, 6, 7, 8, 14) then service_class else 0 end as q, total_queue_time as us,
+         timezone('UTC', queue_start_time) as began
+  from (select distinct * from queue_log) where service_class not in (1, 2, 3, 4)
+), runs as (
+  select unnest(generate_series(timestamp '2026-11-01 01:00', timestamp '2026-11-15 00:00', interval 1 hour)) as h
+)
+select h as "timestamp", q as wlm_queue_id, sum(us) / 1e6 as lasthour_wlm_total_queuetime_by_queue
+from runs join waits on began < h and (q > 0 or us > 0 and began >= h - interval 1 hour)
+group by h, q
+"""

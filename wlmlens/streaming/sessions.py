@@ -5,35 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wlmlens.plans.ingest import merge_statements
+from wlmlens.plans.ingest import merge_statements, read_statements
 from wlmlens.session import path_exists, scratch_path, use_utc
 from wlmlens.sources.telemetry import read_telemetry, read_telemetry_stream
 from wlmlens.streaming.hourly import LATENESS, _watermarked
 
-QUERY_LOG_COLUMNS = [
-    "userid", "query", "label", "xid", "pid", "database", "querytxt", "starttime", "endtime", "aborted",
-]
 SESSION_GAP_MINUTES = 30
 
 
 def stream_query_log_dedup(
     spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Merge each statement once into the Parquet table at ``target``.
+    """Merge each statement once into the table at ``target``.
 
     Every micro-batch is merged by key, so neither a statement nor its repeats
     can come too late, and a batch that is run again after a restart changes
-    nothing.  Returns the written table once the available input is done.
+    nothing.  A batch writes only its own rows.  Returns the table once the available input is done.
     """
     use_utc(spark)
     stream = read_telemetry_stream(spark, source, "query_log", max_files_per_trigger)
-    staging = scratch_path(spark, "dedup")
     query = (
-        stream.writeStream.foreachBatch(lambda rows, _: merge_statements(spark, rows, target, staging))
+        stream.writeStream.foreachBatch(lambda rows, _: merge_statements(rows, target))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.read.parquet(target).select(*QUERY_LOG_COLUMNS)
+    return read_statements(spark, target)
 
 
 def user_sessions(query_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, delay: str = LATENESS) -> DataFrame:
