@@ -202,6 +202,16 @@ def test_vacuum_start_clipped_by_day(spark):
         1.5, "t ", ago(hours=23))
 
 
+def test_repeated_vacuum_rows_count_once(spark):
+    """One row per vacuum, however often its row or its statements' rows were delivered."""
+    row = {"table_name": "t", "xid": 7, "elapsed_time": 2_000_000}
+    other = {"table_name": "u", "xid": 7, "elapsed_time": 3_000_000}
+    runs = [{"userid": 5, "query": k, "xid": 7, "starttime": ago(hours=k), "endtime": ago(hours=k - 1)} for k in (3, 2, 2)]
+    got = reports.vacuum_events(frame(spark, "vacuum_summary", [row, row, other]), frame(spark, "query_log", runs), AS_OF).collect()
+    assert sorted((r.vacuum_table, r.vacuum_elapsedtime_sec) for r in got) == [("t", 2.0), ("u", 3.0)]
+    assert {(r.vacuum_starttime.replace(tzinfo=timezone.utc), r.vacuum_endtime.replace(tzinfo=timezone.utc)) for r in got} == {(ago(hours=3), ago(hours=1))}
+
+
 def test_widen_defaults_and_normalise(spark):
     m01 = history.stamp_results(current.running_queries(empty(spark, "active_queries")), "running_queries", AS_OF,
                                 one_row=True)

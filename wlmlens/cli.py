@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from wlmlens.functions import timeutil as tu
 from wlmlens.operators import (
-    current, graphs, lasthour, models, per_queue, profiles, quality, queues, reports, scans, statements,
+    advice, current, graphs, lasthour, models, per_queue, profiles, quality, queues, reports, scans, statements,
 )
 from wlmlens.plans import dashboard, history, ingest, queue_hours, series, snapshot
 from wlmlens.session import path_exists, use_utc
@@ -49,6 +49,9 @@ QUERIES = {
     "longest_queries": reports.longest_queries_job,
     "table_skew": reports.table_skew_job,
     "vacuum_events": reports.vacuum_events_job,
+    "queue_wait_causes": advice.queue_wait_causes_job,
+    "slower_statements": advice.slower_statements_job,
+    "sort_key_advice": advice.sort_key_advice_job,
     "telemetry_quality_report": quality.telemetry_quality_report_job,
     "plan_tree_depth": graphs.plan_tree_depth_job,
     "table_coaccess_components": graphs.table_coaccess_components_job,

@@ -18,7 +18,7 @@ from wlmlens.functions.text import is_spill_step
 from wlmlens.schemas import CONFIGURED_SERVICE_CLASSES
 from wlmlens.session import use_utc
 from wlmlens.sources import drop_repeats, read_telemetry
-from wlmlens.sources.telemetry import Source
+from wlmlens.sources.telemetry import Source, in_key_range
 
 
 def queue_wait_by_queue(
@@ -63,7 +63,8 @@ def spills_by_queue(
         .select("query")
         .distinct()
     )
-    queued = queue_log.select("query", "service_class").join(spilled, "query", "left_semi")
+    near = in_key_range(spilled, "query", queue_log)[0]
+    queued = near.select("query", "service_class").join(spilled, "query", "left_semi")
     return queued.groupBy(F.col("service_class").alias("wlm_queue_id")).agg(
         F.countDistinct("query").alias("lashour_wlm_queries_spilled_to_disk_count")
     )

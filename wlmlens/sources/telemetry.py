@@ -89,6 +89,16 @@ def drop_repeats(df: DataFrame, table: str) -> DataFrame:
     return df.distinct()
 
 
+def in_key_range(small: DataFrame, key: str, *tables: DataFrame) -> list[DataFrame]:
+    """The rows of ``tables`` between the lowest and the highest ``key`` of ``small``.
+
+    Ids rise with time, so files from before and after a window are skipped by their statistics.  Reads
+    ``small`` once for the two bounds.
+    """
+    low, high = small.agg(F.min(key), F.max(key)).first()
+    return [t.where(F.col(key).between(low, high) if low is not None else F.lit(False)) for t in tables]
+
+
 def load(spark: SparkSession, source: Source, table: str, columns: list[str]) -> DataFrame:
     """Read ``table``, keep ``columns`` and collapse repeated rows."""
     return drop_repeats(read_telemetry(spark, source, table).select(*columns), table)
