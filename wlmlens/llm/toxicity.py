@@ -16,15 +16,18 @@ from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wlmlens.llm.byte_runs import flat_places
 from wlmlens.llm.rows import local_roots, read_table
+from wlmlens.session import stored
 
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Bound of what the model is fitted on and holds.
-MAX_EXAMPLES = 5_000
+MAX_EXAMPLES = 3_000
 NEIGHBOURS = 15
 #: Share of a vector's squared length that its telling words have, if it has both kinds.
 TELLING = 0.9
@@ -55,6 +58,16 @@ class Vectors:
             counts.append(n)
         return Vectors(np.cumsum([len(t) for t in terms]), np.concatenate(terms), np.concatenate(counts))
 
+    @staticmethod
+    def of(terms: pa.Array, values: pa.Array) -> Vectors:
+        """From two Arrow columns of lists."""
+        start = np.r_[0, np.cumsum(pc.list_value_length(terms).to_numpy(zero_copy_only=False), dtype=np.int64)]
+        return Vectors(start, terms.flatten().to_numpy().astype(np.int64), values.flatten().to_numpy())
+
+    def lists(self, values: np.ndarray) -> pa.Array:
+        """One value per term, as an Arrow column of lists."""
+        return pa.ListArray.from_arrays(pa.array(self.start, pa.int32()), pa.array(values))
+
     @property
     def rows(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.start) - 1), np.diff(self.start))
@@ -184,7 +197,6 @@ def telling_terms(examples: Vectors, toxic: np.ndarray, n_terms: int) -> np.ndar
 class Model:
     """Everything that scoring needs; its size is bounded by that of the examples."""
 
-    number: dict[str, int]
     idf: np.ndarray
     telling: np.ndarray
     toxic: np.ndarray
@@ -259,19 +271,22 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
             found = [np.unique(terms_of(t), return_counts=True) if t else ([], []) for t in batch["text"]]
             yield batch[["doc_id", "toxic"]].assign(words=[list(w) for w, _ in found], counts=[n for _, n in found])
 
-    labelled = texts.join(F.broadcast(chosen), "doc_id")  # max_examples rows at most
-    known = labelled.mapInPandas(words, "doc_id long, toxic int, words array<string>, counts array<int>").toPandas()
-    known = known.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
-    start = np.r_[0, np.cumsum([len(w) for w in known["words"]], dtype=np.int64)]
-    flat = np.concatenate([np.empty(0, object), *known["words"]])
-    terms, vocabulary = pd.factorize(flat)
-    examples = Vectors(start, terms, np.concatenate([np.empty(0, np.int64), *known["counts"]]))
-    number = {w: k for k, w in enumerate(vocabulary)}
+    labelled = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])  # max_examples rows at most
+    known = labelled.mapInPandas(words, "doc_id long, toxic int, words array<string>, counts array<int>").toArrow()
+    known = known.sort_by("doc_id").combine_chunks()
+    doc_ids, labelled_toxic = known["doc_id"].to_numpy(), known["toxic"].to_numpy().astype(np.float64)
+    lists = [pa.concat_arrays(known[c].chunks) if known.num_rows else pa.array([], known[c].type) for c in ("words", "counts")]
+    coded = lists[0].flatten().dictionary_encode()
+    lengths = pc.list_value_length(lists[0]).to_numpy(zero_copy_only=False)
+    examples = Vectors(np.r_[0, np.cumsum(lengths, dtype=np.int64)], coded.indices.to_numpy().astype(np.int64), lists[1].flatten().to_numpy())
+    number = {w: k for k, w in enumerate(coded.dictionary.to_pylist())}
+    n_terms = len(number)
+    del known, lists, coded
 
     # near copies are one example, toxic by their share
     group = same_texts(examples)
-    sizes = np.bincount(group, minlength=len(known))
-    ones = np.bincount(group, known["toxic"].to_numpy(np.float64), len(known))
+    sizes = np.bincount(group, minlength=len(doc_ids))
+    ones = np.bincount(group, labelled_toxic, len(doc_ids))
     first = np.flatnonzero(sizes)
     examples, toxic = examples.take(first), ones[first] / sizes[first]
     filled = np.diff(examples.start) > 0
@@ -279,39 +294,56 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
     base_empty = float((toxic[~filled].sum() + base) / ((~filled).sum() + 1))
 
     names = spark.sparkContext.broadcast(number)
+    del number
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Vectors.count(batch.column("text").to_pylist(), names.value)
+            columns = [batch.column("doc_id"), found.lists(found.terms.astype(np.int32)), found.lists(found.values.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "terms", "counts"])
+
+    vectors = stored(texts.mapInArrow(count, "doc_id long, terms array<int>, counts array<int>"), "vectors")
 
-    def frequencies(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, n = np.zeros(len(names.value), np.int64), 0
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(n_terms, np.int64), 0
         for batch in batches:
-            total += np.bincount(Vectors.count(batch["text"], names.value).terms, minlength=len(total))
-            n += len(batch)
+            total += np.bincount(batch.column("terms").flatten().to_numpy(), minlength=n_terms)
+            n += batch.num_rows
         used = np.flatnonzero(total)
-        yield pd.DataFrame({"term": np.r_[-1, used], "n": np.r_[n, total[used]]})
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, used]), pa.array(np.r_[n, total[used]])], ["term", "n"])
 
-    counted = texts.select("text").mapInPandas(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    seen = counted.toPandas().set_index("term")["n"]  # a row per word of the examples
-    idf = np.log((1 + seen.get(-1, 0)) / (1 + seen.reindex(range(len(number)), fill_value=0).to_numpy())) + 1
+    counted = vectors.select("terms").mapInArrow(frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    seen = counted.toPandas()  # a row per word of the examples
+    frequency = np.zeros(n_terms + 1)
+    frequency[seen["term"]] = seen["n"]  # the last one, -1, is the number of documents
+    idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    model = Model(number, idf, telling_terms(examples, toxic, len(number)), toxic, known["doc_id"].to_numpy()[first], base, base_empty)
+    model = Model(idf, telling_terms(examples, toxic, n_terms), toxic, doc_ids[first], base, base_empty)
     weighted = model.weigh(examples)
-    model.index = NeighbourIndex(weighted, len(number))
+    model.index = NeighbourIndex(weighted, n_terms)
     at = np.flatnonzero(filled)
     model.calibrate(np.array([vote for vote, _, _ in model.vote(weighted, examples=True)])[at], toxic[at])
     shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         for batch in batches:
-            rows, places = [], {}
-            texts = batch["text"].drop_duplicates()
-            weighted = own.weigh(Vectors.count(texts, own.number))
-            for k, (text, (vote, near, cosines)) in enumerate(zip(texts, own.vote(weighted))):
-                places[text] = k
-                rows.append((own.score(vote) if len(near) else own.base_empty, own.doc_ids[near], cosines))
-            found = pd.DataFrame(rows, columns=["score", "neighbours", "cosines"]).iloc[[places[t] for t in batch["text"]]]
-            yield found.assign(doc_id=batch["doc_id"].to_numpy(), predicted=(found["score"] >= 0.5).astype("int32"))
-
-    return texts.mapInPandas(
+            found = Vectors.of(batch.column("terms"), batch.column("counts"))
+            ends = found.start.tolist()
+            keys = [(found.terms[a:b].tobytes(), found.values[a:b].tobytes()) for a, b in zip(ends, ends[1:])]
+            place = {key: k for k, key in enumerate(dict.fromkeys(keys))}  # equal texts are scored once
+            single = found.take(np.array(list({key: k for k, key in enumerate(keys)}.values()), np.int64))
+            votes = list(own.vote(own.weigh(single)))
+            rows = [votes[place[key]] for key in keys]
+            scores = np.array([own.score(vote) if len(near) else own.base_empty for vote, near, _ in rows], np.float64)
+            start = pa.array(np.r_[0, np.cumsum([len(near) for _, near, _ in rows], dtype=np.int64)], pa.int32())
+            near = own.doc_ids[np.concatenate([np.empty(0, np.int64), *[near for _, near, _ in rows]])]
+            cosines = np.concatenate([np.empty(0), *[cosines for _, _, cosines in rows]])
+            columns = [batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))]
+            columns += [pa.ListArray.from_arrays(start, pa.array(values)) for values in (near, cosines)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "predicted", "neighbours", "cosines"])
+
+    return vectors.mapInArrow(
         score, "doc_id long, score double, predicted int, neighbours array<long>, cosines array<double>"
     )
 
