@@ -92,6 +92,12 @@ def test_sessions_split_at_exactly_thirty_minutes(spark):
     assert lengths == [(1_800_000_000, 1), (3_599_999_999, 2)]
 
 
+def test_a_session_over_several_hours_is_one(spark):
+    starts = [NOON + timedelta(minutes=20 * k) for k in range(12)]
+    got = sessions.user_sessions(table(spark, "query_log", [statement(k, s) for k, s in enumerate(starts)])).collect()
+    assert [(r.session_end - r.session_start, r.statements) for r in got] == [(timedelta(minutes=250), 12)]
+
+
 def test_late_first_copies_reach_the_table(spark, tmp_path):
     folder = tmp_path / "in"
     for k, hours in enumerate([0, 1, -7, 0]):  # the third file is eight hours late, the last one repeats

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wlmlens.functions import timeutil as tu
 from wlmlens.plans.ingest import merge_statements, read_statements
 from wlmlens.session import path_exists, scratch_path, use_utc
 from wlmlens.sources.telemetry import read_telemetry, read_telemetry_stream
@@ -32,22 +33,25 @@ def stream_query_log_dedup(
     return read_statements(spark, target)
 
 
-def user_sessions(query_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, delay: str = LATENESS) -> DataFrame:
-    """Per user, sessions of statements split by ``gap_minutes`` of idle time between starts.
+def session_parts(query_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, delay: str = LATENESS) -> DataFrame:
+    """Per user and UTC hour, the parts of sessions that lie in it.
 
-    A session ends that long after its last statement's start, and a statement that
+    Each hour of a user is grouped by itself, so a user with very many statements is spread over many tasks.
+    A part ends ``gap_minutes`` after its last statement's start, and a statement that
     starts at this very moment opens the next one.  (Session windows merge when one starts as
     another ends, so their gap is a microsecond shorter.)  Repeated rows
-    share their start, so they never move a session boundary; statements are
-    counted as a set.  On a stream, session windows are kept in state and
+    share their start, so they always lie in one part; statements are
+    counted as a set.  On a stream, windows are kept in state and
     emitted once the watermark passes their end.
     """
     rows = _watermarked(query_log.select("userid", "query", "starttime"), "starttime", delay)
+    gap = F.session_window("starttime", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("s")
     return (
-        rows.groupBy("userid", F.session_window("starttime", f"{gap_minutes * 60_000_000 - 1} microseconds").alias("s"))
+        rows.groupBy("userid", tu.utc_hour("starttime").alias("hour"), gap)
         .agg(F.size(F.collect_set("query")).cast("long").alias("statements"))
         .select(
             "userid",
+            "hour",
             F.col("s.start").alias("session_start"),
             (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
             "statements",
@@ -55,32 +59,51 @@ def user_sessions(query_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
     )
 
 
+def join_parts(parts: DataFrame) -> DataFrame:
+    """Sessions from their parts: a part goes on with the one before it if it starts before that one's end.
+
+    A user has at most a few parts an hour, however many statements.
+    """
+    by_user = Window.partitionBy("userid").orderBy("session_start")
+    opens = F.col("session_start") >= F.lag("session_end").over(by_user)
+    numbered = parts.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int")).withColumn("n", F.sum("opens").over(by_user))
+    return numbered.groupBy("userid", "n").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("statements").alias("statements"),
+    ).drop("n")
+
+
+def user_sessions(query_log: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Per user, sessions of statements split by ``gap_minutes`` of idle time between starts."""
+    return join_parts(session_parts(query_log, gap_minutes))
+
+
 def close_open_sessions(spark: SparkSession, source: str, sink: str) -> DataFrame:
-    """Emitted sessions plus the sessions still open at the end of input.
+    """The sessions of all input: the emitted parts and those still open at its end, joined.
 
-    A user's open sessions hold exactly their statements starting at or
-    after the end of the user's last emitted session, so only those rows are
-    sessionised again in batch mode.
+    What is open of a user's hour are the statements that start at or after the end of
+    its last emitted part, so only those rows are grouped again in batch mode.
     """
     rows = read_telemetry(spark, source, "query_log")
     if not path_exists(spark, sink):
         return user_sessions(rows)
     emitted = spark.read.parquet(sink)
-    last_end = emitted.groupBy("userid").agg(F.max("session_end").alias("last_end"))
-    tail = rows.join(last_end, "userid", "left").where(
+    last_end = emitted.groupBy("userid", "hour").agg(F.max("session_end").alias("last_end"))
+    tail = rows.withColumn("hour", tu.utc_hour("starttime")).join(last_end, ["userid", "hour"], "left").where(
         F.col("last_end").isNull() | (F.col("starttime") >= F.col("last_end"))
-    ).drop("last_end")
-    return emitted.unionByName(user_sessions(tail))
+    )
+    return join_parts(emitted.unionByName(session_parts(tail)))
 
 
 def stream_user_sessions(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Sessionise the statement stream into ``sink``; at end of input close the open sessions."""
+    """Sessionise the statement stream: parts of sessions go to ``sink``; at end of input they are joined."""
     use_utc(spark)
     stream = read_telemetry_stream(spark, source, "query_log", max_files_per_trigger)
     query = (
-        user_sessions(stream).writeStream.outputMode("append").format("parquet")
+        session_parts(stream).writeStream.outputMode("append").format("parquet")
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink)
     )
     query.awaitTermination()
