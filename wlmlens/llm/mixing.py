@@ -144,7 +144,8 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: ``documents`` with a row for each time one is taken; columns as before.
 
-    The document in which a source's budget ends is cut after the last word that fits.
+    No document is cut: the one in which a source's budget ends is taken if half of it or more fits.  NULL and
+    empty texts have no words to take, so they have no row.  An empty table gives no rows.
     """
     cuts = stored(find_cuts(_keyed(documents, seed), weights, share, repeats), "cuts")
     keys = F.xxhash64(F.col("doc_id").cast("string"), F.lit(seed))
@@ -155,18 +156,8 @@ def mixed_documents(
         word_count(F.col("text").cast("string")).alias("size"),
     )
     taken = _apply(inner, cuts)
-    copies = F.when(F.col("size") > 0, F.ceil(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    rest = F.col("taken") - F.col("copy") * F.col("size")
-    start = F.array_join(
-        F.slice(F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1, rest.cast("int")), ""
-    )
-    cut = taken.where("taken > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    out = cut.select(
-        "row.*", F.when(rest < F.col("size"), start).alias("_start")
-    ).withColumn("text", F.coalesce("_start", "text"))
-    if "n_chars" in documents.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return out.select(*documents.columns)
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:
