@@ -59,6 +59,5 @@ def test_history_reads_prune_partitions(spark):
     for moment in (as_of - timedelta(days=1), as_of):
         history.append_history(snapshot.collect_snapshot(tables, moment, cadence="hourly"), target)
     df = history.read_history(spark, target, start=as_of, end=as_of + timedelta(hours=1))
-    plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(snapshot_date#" in plan and "snapshot_date#" in plan.split("PartitionFilters:")[1]
+    assert df.inputFiles() and all("snapshot_date=2026-11-14" in f for f in df.inputFiles())  # the day before isn't opened
     assert df.select("snapshot_date").distinct().count() == 1
