@@ -27,6 +27,8 @@ from wlmlens.session import discard, stored
 
 #: Pages that the trees are fitted on, at most.
 TRAINING_PAGES = 400
+#: Longest page that the trees are fitted on, in code points; longer ones are only read.
+TRAINING_LENGTH = 250_000
 
 #: Elements whose content is never text of the page.
 SILENT = frozenset("head script style noscript template iframe object svg canvas select textarea button".split())
@@ -43,6 +45,9 @@ ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
 )
 CONTENT = frozenset(("article", "main"))
+#: Elements that keep a paragraph around them open.
+PARAGRAPH_HOLDERS = CONTENT | {"td", "th", "li"}
+LISTS = frozenset(("ul", "ol", "menu"))
 FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 #: Attribute tokens of page furniture.
 FURNITURE_TOKENS = frozenset(
@@ -52,8 +57,10 @@ FURNITURE_TOKENS = frozenset(
 )
 CONTENT_TOKENS = frozenset("article body content entry main post story text".split())
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-_UNFINISHED = re.compile(r"<(?:[a-zA-Z/!?][^>]*)?$")
+#: What opens markup: a comment, a declaration, a tag with its name, or a tag cut off at the end of the page.
+_OPENING = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*)|/?\Z)")
+#: All up to the end of a tag; a quoted value may hold ``>``.
+_INSIDE_TAG = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+")
 #: The host of a URL in lower case, with or without scheme and user.
 _HOST = r"^(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/:?#]+)"
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -70,53 +77,107 @@ class Node:
     parts: list = field(default_factory=list)
 
 
+class OpenElements:
+    """The elements that are open at a place of a page, outermost first.
+
+    The depths of each name are kept apart, so that finding what an end tag closes takes the
+    same time on pages of any depth.
+    """
+
+    def __init__(self):
+        self.path: list[tuple[int, str]] = [(0, "#root")]
+        self.depths: dict[str, list[int]] = {}
+
+    def add(self, number: int, name: str) -> None:
+        self.depths.setdefault(name, []).append(len(self.path))
+        self.path.append((number, name))
+
+    def innermost(self, name: str) -> int:
+        """Depth of the innermost open element of this name; 0 if there is none."""
+        depths = self.depths.get(name)
+        return depths[-1] if depths else 0
+
+    def close(self, name: str, within: frozenset = frozenset()) -> None:
+        """Close the innermost element of this name and all in it, unless one of ``within`` lies between."""
+        depth = self.innermost(name)
+        if depth and all(self.innermost(other) < depth for other in within):
+            while len(self.path) > depth:
+                self.depths[self.path.pop()[1]].pop()
+
+
+class Markup:
+    """Finds the tags, comments and declarations of a page one after another.
+
+    Markup that never ends reaches to the end of the page.  Where quotes don't pair up, tags end at the
+    next ``>`` up to the place where the quotes fail.  So no part of a page is searched
+    again for each of many broken tags.
+    """
+
+    def __init__(self, html: str):
+        self.html = html
+        self.last_end = html.rfind(">")
+        self.unpaired = 0
+
+    def after(self, at: int) -> tuple[int, int, re.Match, str] | None:
+        """The first piece of markup from ``at`` on: its start and end, how it opens, and its attributes."""
+        opening = _OPENING.search(self.html, at)
+        if opening is None:
+            return None
+        start, inside = opening.span()
+        if opening[0] == "<!--":
+            end = self.html.find("-->", inside)
+            return start, end + 3 if end >= 0 else len(self.html), opening, ""
+        if start > self.last_end:
+            return start, len(self.html), opening, ""
+        end = -1
+        if opening[2] and start >= self.unpaired:
+            end = _INSIDE_TAG.match(self.html, inside).end()
+            if self.html[end : end + 1] != ">":
+                self.unpaired, end = end, -1
+        if end < 0:
+            end = self.html.find(">", inside)
+        return start, end + 1, opening, self.html[inside:end]
+
+
 def parse(html: str) -> list[Node]:
     """The elements of a page in document order, from a root that holds everything.
 
     Missing end tags are supplied as browsers do for paragraphs and list items;
-    an unfinished tag at the end of a cut page is dropped.
+    an unfinished tag at the end of a cut page is dropped.  The time taken grows with the length of
+    the page, however broken or deep it is.
     """
     nodes = [Node("#root", frozenset(), -1, 0)]
-    path, at, size = [0], 0, len(html)
+    opened, tags, at = OpenElements(), Markup(html), 0
 
     def add_text(text: str) -> None:
         if text:
-            nodes[path[-1]].parts.append(references.unescape(text))
-
-    def close(names: frozenset | set, barrier: frozenset = frozenset()) -> None:
-        for k in range(len(path) - 1, 0, -1):
-            if nodes[path[k]].name in names:
-                del path[k:]
-                return
-            if nodes[path[k]].name in barrier:
-                return
-
-    while at < size:
-        tag = _TAG.search(html, at)
-        if tag is None:
-            add_text(_UNFINISHED.sub("", html[at:]))
-            break
-        add_text(html[at : tag.start()])
-        at = tag.end()
-        if tag[2] is None:
+            nodes[opened.path[-1][0]].parts.append(references.unescape(text))
+
+    while found := tags.after(at):
+        start, end, opening, attributes = found
+        add_text(html[at:start])
+        at = end
+        if opening[2] is None or start > tags.last_end:
             continue
-        name = tag[2].lower()
-        if tag[1]:
-            close({name})
+        name = opening[2].lower()
+        if opening[1]:
+            opened.close(name)
             continue
         if name in ENDS_PARAGRAPH:
-            close({"p"}, frozenset(("td", "th", "li", "#root")) | CONTENT)
+            opened.close("p", PARAGRAPH_HOLDERS)
         elif name == "li":
-            close({"li"}, frozenset(("ul", "ol", "menu")))
-        attributes = _ATTRIBUTE.findall(tag[3]) if tag[3] else ()
-        tokens = frozenset(t for a in attributes for t in re.split(r"[\s_-]+", "".join(a).lower()) if t)
-        nodes[path[-1]].parts.append(len(nodes))
-        nodes.append(Node(name, tokens, path[-1], len(path)))
+            opened.close("li", LISTS)
+        pairs = _ATTRIBUTE.findall(attributes) if attributes else ()
+        tokens = frozenset(t for a in pairs for t in re.split(r"[\s_-]+", "".join(a).lower()) if t)
+        parent = opened.path[-1][0]
+        nodes[parent].parts.append(len(nodes))
+        nodes.append(Node(name, tokens, parent, len(opened.path)))
+        if name not in VOID and not attributes.endswith("/"):
+            opened.add(len(nodes) - 1, name)
         if name in RAW:
-            end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(html, at)
-            at = end.start() if end else size
-        if name not in VOID and not tag[3].endswith("/"):
-            path.append(len(nodes) - 1)
+            closing = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(html, at)
+            at = closing.start() if closing else len(html)
+    add_text(html[at:])
     return nodes
 
 
@@ -277,13 +338,15 @@ def chosen_text(nodes: list[Node], content: np.ndarray) -> str:
 def training_pages(pages: DataFrame, max_pages: int) -> list[str]:
     """At most ``max_pages`` different pages that have semantic elements, spread over the hosts.
 
+    None is longer than ``TRAINING_LENGTH``.
+
     Hosts and pages are chosen by hashes among all rows, so the choice doesn't depend on how the
     table is stored.  A page's turn is its hash, as a share of all hashes, times the pages
     of its host: about the n-th page of each host comes n-th, and no host has to be sorted.
     """
     html = F.col("html").cast("string")
     host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce(F.col("url").cast("string"), F.lit(""))), _HOST, 1))
-    matching = pages.where("html ilike '%<article%' or html ilike '%<main%'")
+    matching = pages.where("html ilike '%<article%' or html ilike '%<main%'").where(F.length(html) <= TRAINING_LENGTH)
     known = stored(matching.groupBy(F.xxhash64(html).alias("page")).agg(F.min(host).alias("host")), "training-pages")
     hosts = known.groupBy("host").agg(F.count(F.lit(1)).alias("n")).orderBy("host").limit(max_pages)
     turn = (F.col("page") / F.lit(2.0**64) + 0.5) * F.col("n")
