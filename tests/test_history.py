@@ -1,6 +1,7 @@
 """History table round trips, idempotent replace and upgrade, and distributed numbering."""
 
 import os
+import random
 import tempfile
 from datetime import datetime, timedelta, timezone
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import data_dir
-from wlmlens.functions.ranking import next_in_order, ranks_within_groups, top_k_per_group
+from wlmlens.functions.ranking import next_in_order, ranks_within_groups, top_k_per_group, values_at_shares
 from wlmlens.plans import catalogue, history, snapshot
 from wlmlens.schemas import PER_QUEUE_COLUMNS
 
@@ -193,3 +194,16 @@ def test_older_table_gets_queue_columns_in_place(spark, tmp_path):
     assert (row.guid, row.wlm_queue_id, row.lasthour_wlm_query_count) == ("a", None, None)
     assert row.lasthour_wlm_total_queuetime_by_queue == 0 and row.lashour_wlm_queries_spilled_to_disk_count == 0
     assert {f.name: f.stat().st_mtime_ns for f in old.iterdir()} == before
+
+
+def test_values_at_shares_are_exact(spark):
+    rng = random.Random(5)
+    sizes = {"a": 3000, "b": 1, None: 40, "same": 500}
+    rows = [(g, 7 if g == "same" else rng.choice([0, rng.randrange(3000), rng.randrange(2**44)])) for g, n in sizes.items() for _ in range(n)]
+    shares = [0.01, 0.5, 0.9, 0.99, 1]
+    df = spark.createDataFrame(rows, "g string, x long").repartition(5)
+    got = {r.g: tuple(r)[1:] for r in values_at_shares(df, ["g"], "x", shares).collect()}
+    for g, n in sizes.items():
+        values = sorted(x for k, x in rows if k == g)
+        assert got[g] == (n, *[values[-(-round(share * 100) * n // 100) - 1] for share in shares])
+    assert values_at_shares(df.limit(0), ["g"], "x", shares).count() == 0

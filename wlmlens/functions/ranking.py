@@ -87,6 +87,43 @@ def ranks_within_groups(
     )
 
 
+def values_at_shares(df: DataFrame, group: Sequence[str], value: str, shares: Sequence[float]) -> DataFrame:
+    """Per group its rows ``n`` and the exact values ``v0``, ``v1``... at the ranks ``ceil(share * n)``.
+
+    ``value`` holds whole numbers of 0 or more.  Rows are counted per distinct value, with partial counts in
+    each task, so no row is sorted and a large group is spread by its values.  The counts are
+    summed per range of values (at most about a thousand ranges for each power of two); only the ranges that hold a
+    wanted rank are then looked at value by value.  NULL group keys form groups of their own.
+    """
+    shift = F.greatest(F.length(F.bin(value)) - 11, F.lit(0))
+    counts = materialize(
+        df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_shift", shift)
+        .withColumn("_range", F.col("_shift") * 2048 + F.call_function("shiftright", F.col(value), F.col("_shift")))
+        .drop("_shift")
+    )
+    whole = Window.partitionBy(*group)
+    ranges = (
+        counts.groupBy(*group, "_range").agg(F.sum("_n").alias("_in"))
+        .withColumn("_upto", F.sum("_in").over(whole.orderBy("_range")))
+        .withColumn("n", F.sum("_in").over(whole))
+    )
+    wanted = [f"_w{i}" for i in range(len(shares))]
+    for name, share in zip(wanted, shares):
+        rank = F.ceil(F.col("n") * F.lit(str(share)).cast("decimal(10,6)"))
+        ranges = ranges.withColumn(name, F.when((rank > F.col("_upto") - F.col("_in")) & (rank <= F.col("_upto")), rank))
+    held = ranges.where(F.coalesce(*wanted).isNotNull()).select(
+        *[F.col(c).alias(f"_g_{c}") for c in [*group, "_range"]], (F.col("_upto") - F.col("_in")).alias("_before"), "n", *wanted
+    )
+    same = F.lit(True)
+    for c in [*group, "_range"]:
+        same = same & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy(*group, "_range").orderBy(value))
+    found = counts.join(held, same).withColumn("_last", upto)
+    at = lambda w: F.when((F.col(w) > F.col("_last") - F.col("_n")) & (F.col(w) <= F.col("_last")), F.col(value))
+    return found.groupBy(*group, "n").agg(*[F.max(at(w)).alias(f"v{i}") for i, w in enumerate(wanted)])
+
+
 def next_in_order(
     df: DataFrame, group: Sequence[str], order: str, carry: Sequence[str], prefix: str = "next_"
 ) -> DataFrame:

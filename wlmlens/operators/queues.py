@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wlmlens.functions import timeutil as tu
-from wlmlens.functions.ranking import ranks_within_groups
+from wlmlens.functions.ranking import values_at_shares
 from wlmlens.sources import drop_repeats
 from wlmlens.sources.telemetry import table_job
 
@@ -58,6 +58,7 @@ def _exec_seconds(queue_log: DataFrame) -> DataFrame:
     return q.select(
         tu.utc_date("queue_start_time").alias("day"),
         F.col("service_class").alias("wlm_queue_id"),
+        "total_exec_time",
         (F.col("total_exec_time") / 1_000_000.0).alias("x"),
     )
 
@@ -65,25 +66,12 @@ def _exec_seconds(queue_log: DataFrame) -> DataFrame:
 def exact_runtime_percentiles_daily(queue_log: DataFrame, qs=PERCENTILES) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile execution seconds per day and queue.
 
-    Values are ranked within their group by a distributed sort (a large
-    group spans many partitions); each group's count gives the target ranks
-    ``ceil(q * n)``, and only the rows at those ranks are kept.
+    Statements are counted per distinct execution time, and only the ranges of times that hold a
+    percentile are searched (see ``values_at_shares``), so a busy queue's day is neither sorted nor in one task.
     """
-    x = _exec_seconds(queue_log)
     group = ["day", "wlm_queue_id"]
-    ranked = ranks_within_groups(x, group, "x")
-    counts = x.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    targets = counts.select(
-        *group, "n",
-        *[F.ceil(F.col("n") * F.lit(str(q)).cast("decimal(10,6)")).alias(f"t{i}") for i, q in enumerate(qs)],
-    )
-    hits = ranked.join(targets, group).where(
-        F.col("rank").isin(*[F.col(f"t{i}") for i in range(len(qs))])
-    )
-    picks = hits.groupBy(*group, "n").agg(
-        *[F.max(F.when(F.col("rank") == F.col(f"t{i}"), F.col("x"))).alias(_pname(q)) for i, q in enumerate(qs)]
-    )
-    return picks.select(*group, "n", *[_pname(q) for q in qs])
+    found = values_at_shares(_exec_seconds(queue_log), group, "total_exec_time", qs)
+    return found.select(*group, "n", *[(F.col(f"v{i}") / 1_000_000.0).alias(_pname(q)) for i, q in enumerate(qs)])
 
 
 def _pname(q: float) -> str:
