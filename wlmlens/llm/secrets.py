@@ -35,42 +35,80 @@ MIXED = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9].*[0-9])"
 _SPANS = "array<struct<start:int,kind:int,end:int,value:bigint>>"
 
 
+def _once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine, block: int = 128) -> Column:
+    """For an array of whole numbers of 0 or more: what ``combine`` (a sum or maximum) gives from its start to each item.
+
+    Blocks are folded one by one and then shifted by what lies before them, since adding the results
+    to one growing array would copy it for every item.
+    """
+
+    def fold(items: Column, item) -> Column:
+        add = lambda so_far, x: F.array_append(so_far, combine(F.element_at(so_far, -1), item(x)))
+        return F.aggregate(items, F.array(F.lit(0)), add)
+
+    def shifted(folded: Column) -> Column:
+        before = fold(folded, lambda f: F.element_at(f, -1))
+        move = lambda b: F.transform(
+            folded, lambda f, k: F.transform(F.slice(f, 2, block), lambda x: combine(x, F.get(b, k)))
+        )
+        return F.flatten(_once(before, move))
+
+    def blocks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(block))
+        return F.transform(starts, lambda k: fold(F.slice(items, k, block), lambda x: x))
+
+    return _once(values, lambda v: _once(blocks(v), shifted))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """The spans of one kind, left to right, each with a hash of its value."""
     pattern, group, least = PATTERNS[kind]
-    zipped = F.arrays_zip(
-        F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
-    )
-
-    def add(so_far: Column, item: Column) -> Column:
-        start = so_far["position"] + item["gap"]
-        end = start + F.length(item["match"])
-        secret = F.length(item["value"]) >= least
-        if kind == "random":
-            secret &= item["value"].rlike(MIXED)
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), F.xxhash64(item["value"]).alias("value")
+    all_of = lambda g: F.regexp_extract_all(text, F.lit(pattern), F.lit(g))
+    columns = [F.transform(F.split(text, pattern, -1), F.length).alias("gap"), all_of(0).alias("match")]
+    if group:
+        columns.append(all_of(group).alias("value"))
+    value = lambda m: m["value" if group else "match"]
+
+    def secret(span: Column) -> Column:
+        long_enough = F.length(value(span["m"])) >= least
+        return long_enough & value(span["m"]).rlike(MIXED) if kind == "random" else long_enough
+
+    def spans(found: Column) -> Column:
+        ends = running(F.transform(found, lambda m: m["gap"] + F.length(m["match"])), lambda x, y: x + y)
+        placed = F.zip_with(found, ends, lambda m, end: F.struct(m.alias("m"), end.alias("end")))
+        return F.transform(
+            F.filter(placed, secret),
+            lambda s: F.struct(
+                (s["end"] - F.length(s["m"]["match"])).alias("start"),
+                F.lit(KINDS.index(kind)).alias("kind"),
+                s["end"].alias("end"),
+                F.xxhash64(value(s["m"])).alias("value"),
+            ),
         )
-        spans = F.when(secret, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
-        return F.struct(end.alias("position"), spans.alias("spans"))
 
-    none = F.array().cast(_SPANS)
-    first = F.struct(F.lit(0).alias("position"), none.alias("spans"))
-    found = F.aggregate(F.filter(zipped, lambda x: x["match"].isNotNull()), first, add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = F.filter(F.arrays_zip(*columns), lambda m: m["match"].isNotNull())
+    return F.when(text.rlike(pattern), _once(found, spans).cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
 
 def candidate_spans(text: Column) -> Column:
     """All candidate spans of a text by start, then kind; ``random`` ones only where no other lies."""
     shaped = F.concat(*[_matches(text, k) for k in KINDS[:-1]])
     # a random word needs a digit beside letters, which most texts lack
-    others = F.filter(
-        F.when(text.rlike("[0-9]"), _matches(text, "random")).otherwise(F.array().cast(_SPANS)),
-        lambda r: ~F.exists(shaped, lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])),
-    )
-    return F.array_sort(F.concat(shaped, others))
+    others = F.when(text.rlike("[0-9]"), _matches(text, "random")).otherwise(F.array().cast(_SPANS))
+    by_shape = lambda s: s["kind"] < len(KINDS) - 1
+
+    def apart(spans: Column) -> Column:
+        # random words don't overlap each other, so the next span tells of all later ones
+        reach = running(F.transform(spans, lambda s: F.when(by_shape(s), s["end"]).otherwise(0)), F.greatest)
+        free = lambda s, k, r: (F.get(r, k) <= s["start"]) & (F.coalesce(F.get(spans, k + 1)["start"], s["end"]) >= s["end"])
+        return _once(reach, lambda r: F.filter(spans, lambda s, k: by_shape(s) | free(s, k, r)))
+
+    return _once(F.array_sort(F.concat(shaped, others)), lambda s: F.when(F.size(s) > 0, apart(s)).otherwise(s))
 
 
 def copied_values(candidates: DataFrame, copied_by: int) -> DataFrame:
@@ -90,6 +128,22 @@ def copied_values(candidates: DataFrame, copied_by: int) -> DataFrame:
     )
 
 
+def _judged(found: DataFrame, copied_by: int) -> DataFrame:
+    """``found`` with only the live ones of its ``spans``, and the hashes of its ``copied`` values."""
+    values = found.select("row", "owner", "repository", F.explode("spans.value").alias("value"))
+    copied = (
+        values.join(copied_values(values, copied_by), "value")
+        .groupBy("row").agg(F.collect_set("value").alias("copied"))
+    )
+    none = F.array().cast("array<bigint>")
+    live = lambda s: (s["kind"] < len(KINDS) - 1) | ~F.array_contains("copied", s["value"])
+    return (
+        found.join(copied, "row", "left")
+        .withColumn("copied", F.coalesce("copied", none))
+        .withColumn("spans", F.filter("spans", live))
+    )
+
+
 def locate_secrets(
     documents: DataFrame, owner: str = "source", repository: str = "doc_id", copied_by: int = 3
 ) -> DataFrame:
@@ -98,63 +152,82 @@ def locate_secrets(
     ``spans``: every span of the kinds ``assign``, ``access`` and ``hex``, and ``random`` words
     that fewer than ``copied_by`` owners have.  ``copied``: hashes of this
     document's values that at least so many owners have, which are examples rather than
-    live credentials.  ``text_id`` is a hash of the text.
+    live credentials.
 
     NULL and empty texts have no spans.  Unknown owners and repositories aren't counted.
     Repeated rows each give a row.  An empty table gives no rows.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = stored(
         documents.select(
             "doc_id",
             F.col(owner).cast("string").alias("owner"),
             F.col(repository).cast("string").alias("repository"),
-            F.xxhash64(text).alias("text_id"),
-            candidate_spans(text).alias("spans"),
+            candidate_spans(_text()).alias("spans"),
         ).withColumn("row", F.monotonically_increasing_id()),
         "secrets",
     )
-    values = found.select("row", "owner", "repository", F.explode("spans.value").alias("value"))
-    copied = (
-        values.join(copied_values(values, copied_by), "value")
-        .groupBy("row").agg(F.collect_set("value").alias("copied"))
-    )
-    none = F.array().cast("array<bigint>")
-    live = lambda s: (s["kind"] < len(KINDS) - 1) | ~F.array_contains("copied", s["value"])
-    return (
-        found.join(copied, "row", "left")
-        .withColumn("copied", F.coalesce("copied", none))
-        .select("doc_id", "text_id", F.filter("spans", live).alias("spans"), "copied")
-    )
+    return _judged(found, copied_by).select("doc_id", "spans", "copied")
 
 
-def mask_secrets(documents: DataFrame, mask: str = "[secret]", **settings) -> DataFrame:
-    """``documents`` with every secret that ``locate_secrets`` reports replaced by ``mask``.
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
-    Overlapping spans become one mask.  Rows and other columns stay as they are; texts
-    without a secret are not shuffled.
+
+def _masked(text: Column, spans: Column, mask: str, block: int = 4096) -> Column:
+    """``text`` with ``mask`` in place of its spans; overlapping ones become one mask.
+
+    What lies between the spans is taken from blocks of the text, since finding a place takes
+    time in proportion to all that is before it.
     """
-    marked = documents.withColumn("_has", F.size(candidate_spans(F.coalesce(F.col("text").cast("string"), F.lit("")))) > 0)
-    spans = (
-        locate_secrets(documents, **settings).where(F.size("spans") > 0)
-        .select(F.col("text_id").alias("_text_id"), F.col("spans").alias("_spans")).dropDuplicates(["_text_id"])
-    )
-    first = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
 
-    def add(so_far: Column, span: Column) -> Column:
-        gap = F.col("text").substr(so_far["end"] + 1, span["start"] - so_far["end"])
-        joined = F.when(span["start"] < so_far["end"], so_far["text"]).otherwise(F.concat(so_far["text"], gap, F.lit(mask)))
-        return F.struct(F.greatest(so_far["end"], span["end"]).alias("end"), joined.alias("text"))
+    def between(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = (F.floor(x / block).cast("int") for x in (start, end))
+        inside = F.get(blocks, first).substr(start % block + 1, end - start)
+        rest = F.concat(
+            F.array_join(F.slice(blocks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""),
+            F.coalesce(F.get(blocks, last).substr(F.lit(1), end % block), F.lit("")),
+        )
+        return F.coalesce(F.when(first == last, inside).otherwise(F.concat(inside, rest)), F.lit(""))
+
+    def kept(blocks: Column, reach: Column) -> Column:
+        before = lambda k: F.when(k == 0, 0).otherwise(F.get(reach, k - 1))
+        gaps = F.transform(spans, lambda s, k: F.struct(before(k).alias("start"), s["start"].alias("end")))
+        tail = F.struct(F.element_at(reach, -1).alias("start"), F.length(text).alias("end"))
+        pieces = F.filter(F.array_append(gaps, tail), lambda g: g["start"] <= g["end"])
+        return F.array_join(F.transform(pieces, lambda g: between(blocks, g["start"], g["end"])), mask)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0))
+    reach = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return _once(blocks, lambda b: _once(reach, lambda r: kept(b, r)))
+
+
+def mask_secrets(
+    documents: DataFrame, mask: str = "[secret]", owner: str = "source", repository: str = "doc_id", copied_by: int = 3
+) -> DataFrame:
+    """``documents`` with every secret that ``locate_secrets`` reports replaced by ``mask``.
 
-    rest = lambda s: F.concat(s["text"], F.col("text").substr(s["end"] + 1, F.length("text")))
-    masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", first, add, rest))
+    Overlapping spans become one mask.  Rows and other columns stay as they are, NULL and empty texts too;
+    texts without a candidate are neither stored nor shuffled.
+    """
+    spans = candidate_spans(_text())
+    found = stored(
+        documents.select(
+            F.struct(*documents.columns).alias("document"),
+            F.col(owner).cast("string").alias("owner"),
+            F.col(repository).cast("string").alias("repository"),
+            spans.alias("spans"),
+        ).where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()),
+        "secrets",
+    )
+    live = _judged(found.drop("document"), copied_by).where(F.size("spans") > 0).select("row", F.col("spans").alias("live"))
     changed = (
-        marked.where("_has").withColumn("_text_id", F.xxhash64("text")).join(spans, "_text_id", "left")
-        .withColumn("text", masked).select(*documents.columns)
+        found.join(live, "row", "left").select("document.*", "live")
+        .withColumn("text", F.when(F.col("live").isNull(), F.col("text")).otherwise(_masked(F.col("text"), F.col("live"), mask)))
+        .select(*documents.columns)
     )
     if "n_chars" in documents.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return marked.where("not _has").select(*documents.columns).union(changed)
+    return documents.where(F.size(spans) == 0).union(changed)
 
 
 def _listed(spans: Column) -> Column:
