@@ -1,5 +1,6 @@
 """Models: held-out quality on the time split, and output shape."""
 
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -44,6 +45,26 @@ def test_spill_risk_model_auc(spark):
     assert pos < 30 or neg < 30 or auc >= 0.75, (auc, pos, neg)
 
 
+def test_spill_training_gets_more_partitions_with_more_steps(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, train):
+        raise Seen(train)
+
+    monkeypatch.setattr(models, "TREE_TASK_ROWS", 100, raising=False)
+    monkeypatch.setattr(models.Pipeline, "fit", fit)
+    # made-up steps, all before the cut
+    steps = spark.range(5000).selectExpr(
+        "id as query", "0 as slice", "0 as segment", "0 as step", "timestamp '2026-11-02' as start_time", "id as rows",
+        "id as bytes", "id as workmem", "'hash tbl=1' as label", "if(id % 9 = 0, 't', 'f') as is_diskbased",
+    )
+    with pytest.raises(Seen) as seen:
+        models.spill_risk_model(steps)
+    sizes = [n for _, n in seen.value.args[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 200
+
+
 def test_statement_clusters_cover_all_statements(spark):
     q = read_telemetry(spark, data_dir("sf0.01"), "query_log")
     clusters = models.statement_clusters(q)

@@ -10,6 +10,7 @@ shape, so the feature width is fixed whatever the vocabulary.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.ml import Pipeline
@@ -33,6 +34,7 @@ DEFAULT_CUT = datetime(2026, 11, 12, 0, 0, 0, tzinfo=tu.UTC)
 TEXT_FEATURES = 1 << 12
 LABEL_FEATURES = 1 << 10
 RUNTIME_FEATURES = 1 << 16
+TREE_TASK_ROWS = 200_000
 
 
 def _tokens(text: F.Column) -> F.Column:
@@ -52,6 +54,16 @@ def _categorical(cols: list[str]) -> list:
     return stages
 
 
+def _tree_rows(train: DataFrame, *key: str) -> DataFrame:
+    """The training rows of a tree ensemble, about ``TREE_TASK_ROWS`` to a partition however many there are.
+
+    Every level of every tree reads each partition whole from the cache, where a row is many times larger than in the
+    shuffle whose size would otherwise set the number of partitions.
+    """
+    parts = math.ceil(train.count() / TREE_TASK_ROWS)
+    return train.repartition(max(parts, train.sparkSession.sparkContext.defaultParallelism), *key)
+
+
 def statement_features(query_log: DataFrame, queue_log: DataFrame) -> DataFrame:
     """One row per statement with the features known when it enters its queue."""
     s = drop_repeats(
@@ -167,7 +179,7 @@ def spill_risk_model(step_report: DataFrame, cut: datetime = DEFAULT_CUT) -> Dat
             VectorAssembler(inputCols=["op_cat_oh", "rows_log", "bytes_log", "mem_log", "pressure"], outputCol="features"),
             GBTClassifier(featuresCol="features", labelCol="y", maxIter=40, maxDepth=5),
         ]
-    ).fit(data.where(F.col("start_time") < at))
+    ).fit(_tree_rows(data.where(F.col("start_time") < at), "query", "slice", "segment", "step"))
     return model.transform(data.where(F.col("start_time") >= at)).select(
         "query", "slice", "segment", "step", vector_to_array("probability")[1].alias("p_spill")
     )
