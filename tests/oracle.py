@@ -11,7 +11,7 @@ import duckdb
 
 TELEMETRY_TABLES = [
     "query_log", "queue_log", "scan_steps", "dist_steps", "bcast_steps", "step_report", "alerts",
-    "plan_nodes", "plan_steps", "table_info", "blocks", "vacuum_summary",
+    "plan_nodes", "plan_steps", "table_info", "blocks", "vacuum_summary", "metric_history",
 ]
 
 
